@@ -37,11 +37,12 @@ def min_capped(c: Column, cap: int = 10) -> Column:
     return F.least(F.coalesce(F.min(c), F.lit(cap)), F.lit(cap))
 
 
-def exact_sum(c: Column) -> Column:
+def exact_sum(c: Column) -> tuple[Column, Column]:
     """Sum carried in decimal so that the result does not depend on row order.
 
-    NaN makes the sum NaN; the result is a decimal otherwise, or null when
-    there are no values.
+    Returns (sum, has_nan): the decimal sum of the non-NaN values (null when
+    there are none, and null as well when any value is NaN) and whether any
+    value was NaN.
     """
     has_nan = F.max(F.isnan(c.cast("double")).cast("int")) == 1
     dec = F.sum(F.when(~F.isnan(c.cast("double")), c.cast("double").try_cast("decimal(38,18)")))
