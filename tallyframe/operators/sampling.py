@@ -1,0 +1,21 @@
+"""Repeatable Bernoulli sampling."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyframe.functions.draws import uniform01
+
+
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
+
+    The draw is a hash of the seed and the row's identity columns, so the
+    sample does not depend on partitioning or task order, and the filter
+    runs inside the scan's stage with no shuffle.
+    """
+    draw = uniform01(seed, "sample", *[F.col(c) for c in identity])
+    return df.where(draw < F.lit(fraction))

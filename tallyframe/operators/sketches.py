@@ -1,0 +1,52 @@
+"""Mergeable frequency summaries computed per partition.
+
+``frequent_keys`` keeps a Misra-Gries summary of at most ``capacity`` keys
+per partition, built batch by batch inside the task with pandas, and merges
+the partition summaries with an ordinary aggregate. Every estimate is a
+lower bound on the true count and falls short by at most N / (capacity + 1)
+over the whole input (Agarwal et al., Mergeable Summaries, PODS 2012).
+Only the summaries, never the rows, cross the shuffle.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship this module's task code by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summarize(key: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            keys = pdf[key].dropna()
+            if keys.empty:
+                continue
+            counts = counts.add(keys.astype("int64").value_counts(), fill_value=0).astype("int64")
+            counts = _shrink(counts, capacity)
+        yield pd.DataFrame({key: counts.index.astype("int64"), "_count": counts.values.astype("int64")})
+    return run
+
+
+def frequent_keys(df: DataFrame, key: str, capacity: int) -> DataFrame:
+    """(key, estimate) for keys that may be frequent; estimate <= true count.
+
+    ``key`` must be an integer column; nulls are ignored.
+    """
+    summaries = df.select(key).mapInPandas(_summarize(key, capacity), f"{key} long, _count long")
+    return summaries.groupBy(key).agg(F.sum("_count").alias("estimate"))
