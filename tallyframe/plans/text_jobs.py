@@ -31,27 +31,43 @@ from tallyframe.functions.numbers import parse_integer, six_decimals
 # ---- ingestion ------------------------------------------------------------
 
 def ingest_lines(spark: SparkSession, raw_lines: DataFrame, layout, out_dir: str) -> dict:
-    """Parse, quarantine rejects and append accepted rows to ``out_dir/table``.
+    """Parse, quarantine rejects and append accepted rows, in one pass over the lines.
 
-    Returns the folders written and the counts of read, valid and rejected
-    lines; the counts come from the written Parquet footers, so the input is
-    read once per output and never collected.
+    Every line is written once into ``out_dir/parsed``, partitioned by
+    ``status``: the ``accepted`` partition is the typed table (its ``line``
+    and ``reason`` are null) and the ``rejected`` partition is the
+    quarantine (file, line number, text and reason). Counts of read, valid
+    and rejected lines come from the Parquet footers of the written files.
     """
     classified = L.classify_lines(raw_lines, layout)
-    table, quarantine = f"{out_dir}/table", f"{out_dir}/quarantine"
-    L.accepted(classified, layout).write.mode("append").parquet(table)
-    L.rejected(classified).write.mode("errorifexists").parquet(quarantine)
-    valid = spark.read.parquet(table).count()
-    bad = spark.read.parquet(quarantine).count()
-    report = {"read": valid + bad, "valid": valid, "rejected": bad,
-              "table": table, "quarantine": quarantine}
+    bad = F.col("reason").isNotNull()
+    names = [name for name, _ in layout]
+    parsed_path = f"{out_dir}/parsed"
+    (classified.select("file", "line_no", *[F.when(~bad, F.col(n)).alias(n) for n in names],
+                       F.when(bad, F.col("line")).alias("line"), "reason",
+                       F.when(bad, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"))
+     .write.mode("append").partitionBy("status").parquet(parsed_path))
+    counts = {r[0]: r[1] for r in spark.read.parquet(parsed_path).groupBy("status").count().collect()}
+    valid, rejected_count = counts.get("accepted", 0), counts.get("rejected", 0)
+    report = {"read": valid + rejected_count, "valid": valid, "rejected": rejected_count,
+              "table": f"{parsed_path}/status=accepted", "quarantine": f"{parsed_path}/status=rejected"}
     spark.createDataFrame([(json.dumps(report),)], "value string").write.text(f"{out_dir}/report")
     return report
 
 
+def accepted_rows(spark: SparkSession, report: dict, layout) -> DataFrame:
+    parsed = spark.read.parquet(report["table"].rsplit("/", 1)[0])
+    return parsed.where(F.col("status") == "accepted").select("file", "line_no", *[n for n, _ in layout])
+
+
+def quarantined_rows(spark: SparkSession, report: dict) -> DataFrame:
+    parsed = spark.read.parquet(report["quarantine"].rsplit("/", 1)[0])
+    return parsed.where(F.col("status") == "rejected").select("file", "line_no", "line", "reason")
+
+
 def ingested_table(spark: SparkSession, raw_lines: DataFrame, layout, out_dir: str) -> DataFrame:
     report = ingest_lines(spark, raw_lines, layout, out_dir)
-    return spark.read.parquet(report["table"])
+    return accepted_rows(spark, report, layout)
 
 
 def _typed(df: DataFrame, layout) -> DataFrame:

@@ -50,18 +50,22 @@ def classify_lines(lines: DataFrame, layout: list[tuple[str, str]]) -> DataFrame
     fields. The line is accepted when at least ``len(layout)`` fields remain
     and every numeric field parses; later fields are ignored. ``reason`` is
     null for accepted lines and names the first failed rule otherwise.
+
+    The split and each parsed field are computed once, in separate
+    projections, and the rule check only tests the parsed columns.
     """
     body = without_carriage_return(F.col("line"))
-    trimmed = F.regexp_replace(body, r",+\z", "")
-    fields = F.split(trimmed, ",", -1)
-    parsed = [(name, kind, _parse(_field(fields, i), kind)) for i, (name, kind) in enumerate(layout)]
-    reason = F.when(body == "", F.lit("blank line")).when(
-        F.size(fields) < len(layout), F.lit(f"fewer than {len(layout)} fields"))
-    for name, kind, value in parsed:
+    split = lines.select("file", "line_no", "line", (body == "").alias("_blank"),
+                         F.split(F.regexp_replace(body, r",+\z", ""), ",", -1).alias("_fields"))
+    parsed = split.select("file", "line_no", "line", "_blank", F.size("_fields").alias("_n"),
+                          *[_parse(_field(F.col("_fields"), i), kind).alias(name)
+                            for i, (name, kind) in enumerate(layout)])
+    reason = F.when(F.col("_blank"), F.lit("blank line")).when(
+        F.col("_n") < len(layout), F.lit(f"fewer than {len(layout)} fields"))
+    for name, kind in layout:
         if kind != "text":
-            reason = reason.when(value.isNull(), F.lit(f"bad {name}"))
-    return lines.select("file", "line_no", "line", reason.alias("reason"),
-                        *[value.alias(name) for name, _, value in parsed])
+            reason = reason.when(F.col(name).isNull(), F.lit(f"bad {name}"))
+    return parsed.select("file", "line_no", "line", reason.alias("reason"), *[name for name, _ in layout])
 
 
 def accepted(classified: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe import schemas
+
+# Tables with a declared layout are read with it, so no footer has to be
+# opened on the driver to learn the schema.
+DECLARED = {
+    "customers": schemas.CUSTOMERS,
+    "purchases": schemas.PURCHASES_TIMED,
+    "customer_lines": schemas.LINES,
+    "purchase_lines": schemas.LINES,
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -12,7 +23,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

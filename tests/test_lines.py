@@ -75,8 +75,10 @@ def test_ingest_writes_table_and_quarantine(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "run")
     report = text_jobs.ingest_lines(spark, _lines(spark, CUSTOMER_TEXTS), L.CUSTOMER_LAYOUT, out)
     assert (report["read"], report["valid"], report["rejected"]) == (16, 8, 8)
-    quarantine = spark.read.parquet(report["quarantine"])
-    assert set(quarantine.columns) == {"file", "line_no", "line", "reason"}
+    quarantine = text_jobs.quarantined_rows(spark, report)
+    assert quarantine.count() == 8 and set(quarantine.columns) == {"file", "line_no", "line", "reason"}
+    table = text_jobs.accepted_rows(spark, report, L.CUSTOMER_LAYOUT)
+    assert table.count() == 8 and table.where("id IS NULL").count() == 0
 
 
 def test_writer_refuses_unquotable_text(spark):
