@@ -90,8 +90,8 @@ def orphan_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customers_without_purchases(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     latest = latest_customer_rows(customers.select(*CUSTOMER_COLS))
-    return key_not_in(latest, "id", purchases.where(F.col("cust_id").isNotNull()), "cust_id").select(
-        "id", "name", "country_code")
+    buyers = purchases.where(F.col("cust_id").isNotNull()).select("cust_id").distinct()
+    return key_not_in(latest, "id", buyers, "cust_id").select("id", "name", "country_code")
 
 
 def shared_customer_names(customers: DataFrame) -> DataFrame:

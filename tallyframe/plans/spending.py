@@ -9,7 +9,7 @@ meets the customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_strict
@@ -18,6 +18,7 @@ from tallyframe.functions.numbers import nan_to_null
 from tallyframe.operators.aggregates import sum_finite_or_zero
 from tallyframe.operators.dedup import latest_customer_rows, one_row_per_key
 from tallyframe.operators.ranking import top_k_per_group
+from tallyframe.operators.sequences import consecutive_gaps
 from tallyframe.plans.reports import CUSTOMER_COLS
 from tallyframe.sources.tables import read_customers, read_purchases
 from tallyframe.plans.sql_common import DISTINCT_PURCHASES_CTE, LATEST_CTE, STRICT_BAND_SQL
@@ -130,34 +131,23 @@ def monthly_active_customers(purchases: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_purchases"))
 
 
-def purchase_gap_stats(purchases: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def purchase_gap_stats(purchases: DataFrame, partitions: int | None = None) -> DataFrame:
     """Mean and longest gap between a buyer's consecutive purchases.
 
-    The mean needs no ordering: the gaps add up to last - first. For the
-    longest gap, purchases are ordered inside (buyer, time bucket) groups,
-    and a second, much smaller ordering over each buyer's non-empty buckets
-    adds the gaps that cross bucket edges. No task ever orders all of one
-    buyer's purchases.
+    The mean needs no ordering: the gaps add up to last - first. The
+    longest gap comes from a range-partitioned ordering of all purchases by
+    (buyer, time, trans_id), so a buyer with a large share of the purchases
+    is ordered by many tasks, not one.
     """
     d = (distinct_purchases(purchases).where(F.col("cust_id").isNotNull())
          .select("cust_id", "trans_id", F.unix_micros("trans_time").alias("_t")))
-    d = d.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
-    w1 = Window.partitionBy("cust_id", "_bucket").orderBy("_t", "trans_id")
-    inner = (d.withColumn("_gap", F.col("_t") - F.lag("_t").over(w1))
-             .groupBy("cust_id", "_bucket").agg(
-                 F.max("_gap").alias("_inner_max"), F.min("_t").alias("_first"),
-                 F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n")))
-    w2 = Window.partitionBy("cust_id").orderBy("_bucket")
-    crossed = inner.withColumn("_cross", F.col("_first") - F.lag("_last").over(w2))
-    per_buyer = crossed.groupBy("cust_id").agg(
-        F.sum("_n").alias("_n"),
-        F.greatest(F.max("_inner_max"), F.max("_cross")).alias("_max_gap"),
-        (F.max("_last") - F.min("_first")).alias("_span"))
-    return per_buyer.where(F.col("_n") >= 2).select(
+    n = partitions or int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_buyer = consecutive_gaps(d, "cust_id", "_t", "trans_id", n)
+    return per_buyer.where(F.col("n") >= 2).select(
         "cust_id",
-        (F.col("_n") - 1).cast("long").alias("num_gaps"),
-        (F.col("_span") / F.lit(1e6) / (F.col("_n") - 1)).alias("mean_gap_seconds"),
-        (F.col("_max_gap") / F.lit(1e6)).alias("max_gap_seconds"))
+        (F.col("n") - 1).cast("long").alias("num_gaps"),
+        (F.col("span") / F.lit(1e6) / (F.col("n") - 1)).alias("mean_gap_seconds"),
+        (F.col("max_gap") / F.lit(1e6)).alias("max_gap_seconds"))
 
 
 def hourly_purchase_profile(purchases: DataFrame) -> DataFrame:

@@ -57,3 +57,17 @@ def test_frequent_keys_bounds(spark):
     bound = len(keys) / (capacity + 1)
     for k, true in ((7, 300), (8, 120)):
         assert true - bound <= est[k] <= true
+
+
+def test_consecutive_gaps_with_a_key_split_over_partitions(spark):
+    from tallyframe.operators.sequences import consecutive_gaps
+    rnd = random.Random(3)
+    rows = [(7, rnd.randint(0, 10_000), i) for i in range(600)] + \
+           [(k, rnd.randint(0, 10_000), 1000 + i) for i, k in enumerate(rnd.choice([1, 2, 3]) for _ in range(60))]
+    rows.append((9, 5, 5000))
+    df = spark.createDataFrame(rows, "k long, t long, tie long")
+    got = {r["k"]: (r["n"], r["span"], r["max_gap"]) for r in consecutive_gaps(df, "k", "t", "tie", 7).collect()}
+    for key in {r[0] for r in rows}:
+        times = sorted((t, tie) for k, t, tie in rows if k == key)
+        gaps = [b[0] - a[0] for a, b in zip(times, times[1:])]
+        assert got[key] == (len(times), times[-1][0] - times[0][0], max(gaps) if gaps else None)
