@@ -183,9 +183,9 @@ def amount_outliers_by_country(customers: DataFrame, purchases: DataFrame, z_lim
         F.first("_cmean").alias("mean"),
         F.sqrt(F.sum(F.col("_m2") + F.col("_n") * (F.col("_mean") - F.col("_cmean")) ** 2)
                / F.first("_cn")).alias("sd")).where(F.col("sd") > 0)
-    bounds = stats.agg(F.max(F.col("mean") - z_limit * F.col("sd")).alias("lo"),
-                       F.min(F.col("mean") + z_limit * F.col("sd")).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    bounds = stats.agg(F.struct(F.max(F.col("mean") - z_limit * F.col("sd")).alias("lo"),
+                                F.min(F.col("mean") + z_limit * F.col("sd")).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     candidates = d.where((F.col("amount") < lo) | (F.col("amount") > hi) | (lo > hi))
     located = candidates.join(latest, candidates["cust_id"] == latest["id"], "inner").drop("id")
     scored = located.join(stats, F.col("country_code").eqNullSafe(F.col("_sc")))
