@@ -194,6 +194,26 @@ def amount_outliers_by_country(customers: DataFrame, purchases: DataFrame, z_lim
                          z.alias("z")).where(F.abs(F.col("z")) > z_limit)
 
 
+def monthly_retention(purchases: DataFrame) -> DataFrame:
+    """Per month: active buyers, those also active the month before, and the share kept.
+
+    Buyers are reduced to distinct (buyer, month) pairs first, at most one
+    per buyer and month, so the self-join on (buyer, month) carries no hot key.
+    """
+    active = (purchases.where(F.col("cust_id").isNotNull())
+              .select("cust_id", utc_month(F.col("trans_time")).alias("month")).distinct())
+    earlier = active.select("cust_id", F.add_months(F.col("month"), 1).alias("month"),
+                            F.lit(1).alias("_kept"))
+    flagged = active.join(earlier, ["cust_id", "month"], "left")
+    counts = flagged.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"),
+                                          F.count("_kept").alias("retained_customers"))
+    before = counts.select(F.add_months(F.col("month"), 1).alias("month"),
+                           F.col("active_customers").alias("_prev"))
+    return counts.join(before, "month", "left").select(
+        "month", "active_customers", "retained_customers",
+        F.when(F.col("_prev") > 0, F.col("retained_customers") / F.col("_prev")).alias("retention_rate"))
+
+
 # ---- entry points over stored tables ------------------------------------
 
 def _both(spark, tables_dir):
@@ -244,6 +264,10 @@ def run_amount_outliers_by_country(spark: SparkSession, tables_dir: str) -> Data
     return amount_outliers_by_country(*_both(spark, tables_dir))
 
 
+def run_monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_retention(read_purchases(spark, tables_dir))
+
+
 # ---- the same reports stated in SQL (DuckDB dialect), used by the tests --
 
 
@@ -320,3 +344,14 @@ SELECT trans_id, cust_id, x.country_code, amount AS trans_total, (amount - m) /
 FROM x JOIN s ON x.country_code IS NOT DISTINCT FROM s.country_code
 WHERE sd > 0 AND abs((amount - m) / sd) > 3
 """
+
+MONTHLY_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT cust_id, CAST(date_trunc('month', timezone('UTC', trans_time)) AS DATE) AS month
+                FROM purchases WHERE cust_id IS NOT NULL),
+counts AS (SELECT a.month, count(*) AS active_customers, count(b.cust_id) AS retained_customers
+           FROM active a LEFT JOIN active b ON a.cust_id = b.cust_id AND b.month = a.month - INTERVAL 1 MONTH
+           GROUP BY a.month)
+SELECT c.month, c.active_customers, c.retained_customers,
+       CAST(c.retained_customers AS DOUBLE) / p.active_customers AS retention_rate
+FROM counts c LEFT JOIN counts p ON p.month = c.month - INTERVAL 1 MONTH
+"""
