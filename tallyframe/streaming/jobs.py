@@ -196,17 +196,34 @@ _ALERT_STATE = "seen long, alerted boolean"
 
 
 def _alert_once(threshold: int):
+    """Per-buyer state step: running distinct count and whether the alert was raised.
+
+    Only the (threshold - seen) earliest rows of the micro-batch can hold the
+    crossing purchase, so at most that many candidates are kept while the
+    buyer's rows stream through in chunks.
+    """
+    order = ["ingested_at", "trans_id"]
+
     def step(key, batches, state):
         seen, alerted = state.get if state.exists else (0, False)
-        rows = pd.concat(list(batches), ignore_index=True)
-        out = []
-        if not alerted and seen + len(rows) >= threshold:
-            ordered = rows.sort_values(["ingested_at", "trans_id"], kind="mergesort").reset_index(drop=True)
-            hit = ordered.iloc[threshold - seen - 1]
-            out.append((key[0], int(hit["trans_id"]), hit["ingested_at"]))
+        need = threshold - seen
+        arrived, candidates = 0, None
+        for chunk in batches:
+            arrived += len(chunk)
+            if alerted or need <= 0:
+                continue
+            pool = chunk[order] if candidates is None else pd.concat([candidates, chunk[order]])
+            candidates = pool.sort_values(order, kind="mergesort").head(need)
+        out = pd.DataFrame({"cust_id": pd.Series([], dtype="int64"),
+                            "crossing_trans_id": pd.Series([], dtype="int64"),
+                            "crossing_time": pd.Series([], dtype="datetime64[us]")})
+        if not alerted and need > 0 and arrived >= need:
+            hit = candidates.iloc[need - 1]
+            out = pd.DataFrame({"cust_id": [int(key[0])], "crossing_trans_id": [int(hit["trans_id"])],
+                                "crossing_time": [hit["ingested_at"]]})
             alerted = True
-        state.update((seen + len(rows), alerted))
-        yield pd.DataFrame(out, columns=["cust_id", "crossing_trans_id", "crossing_time"])
+        state.update((seen + arrived, alerted))
+        yield out
     return step
 
 
