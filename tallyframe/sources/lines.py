@@ -26,6 +26,18 @@ PURCHASE_LAYOUT = [("trans_id", "bigint"), ("cust_id", "bigint"), ("trans_total"
                    ("trans_num_items", "int"), ("trans_desc", "text")]
 
 
+def read_text_lines(spark, path: str) -> DataFrame:
+    """Delivered text files as (file, line_no, line) rows.
+
+    Spark's text reader splits files across tasks and does not number lines,
+    so ``line_no`` is null here; ``file`` is the file's name. The parsers
+    below accept these rows like any other lines table.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file"),
+                                        F.lit(None).cast("long").alias("line_no"),
+                                        F.col("value").alias("line"))
+
+
 def without_carriage_return(line: Column) -> Column:
     """The line with one trailing carriage return removed."""
     return F.regexp_replace(line, r"\r\z", "")

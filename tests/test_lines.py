@@ -97,3 +97,16 @@ def test_export_round_trip(spark):
     assert lines == ["1,Ann,10,female,1,2682.17", "2,,,male,,10000000.0", "3,,5,x,2,100.0"]
     back = L.load_customer_lines_lenient(_lines(spark, lines)).collect()
     assert sorted((r["id"], r["salary"]) for r in back) == [(1, 2682.169921875), (2, 1e7), (3, 100.0)]
+
+
+def test_text_files_read_like_the_lines_table(spark):
+    folder = tempfile.mkdtemp(prefix="delivered-")
+    with open(os.path.join(folder, "customers-1.txt"), "w", newline="") as f:
+        f.write("\r\n".join(CUSTOMER_TEXTS[:9]) + "\r\n" + "\n".join(CUSTOMER_TEXTS[9:]) + "\n")
+    from_files = L.read_text_lines(spark, folder)
+    assert {r["file"] for r in from_files.collect()} == {"customers-1.txt"}
+    got = sorted(repr(tuple(r)[4:]) for r in L.classify_customer_lines(from_files).collect()
+                 if r["reason"] is None)
+    expected = sorted(repr(tuple(r)[4:]) for r in L.classify_customer_lines(_lines(spark, CUSTOMER_TEXTS)).collect()
+                      if r["reason"] is None)
+    assert got == expected
