@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_catch_all
+from tallyframe.functions.draws import uniform01
 from tallyframe.functions.numbers import nan_to_null
 from tallyframe.operators.dedup import latest_customer_rows
 from tallyframe.operators.joins import hot_keys, salted_join
@@ -85,17 +86,30 @@ def sample_purchases(purchases_with_identity: DataFrame, fraction: float = 0.01,
 
 
 def sampled_age_gender_stats(customers: DataFrame, purchases_with_identity: DataFrame,
-                             fraction: float = 0.05, seed: int = 17) -> DataFrame:
+                             fraction: float = 0.05, seed: int = 17, typical_low: float = 10.0,
+                             typical_high: float = 1000.0) -> DataFrame:
     """Mean amount and pair count per catch-all age band and gender, from a sample.
 
-    The sample is taken before the join, so the join and aggregation see
-    only ``fraction`` of the purchases.
+    Purchases with an amount inside the typical range [typical_low,
+    typical_high] are kept with probability ``fraction`` (a repeatable
+    Bernoulli draw per stored row) and weigh 1 / fraction; the rare amounts
+    outside it (refunds, zeros, very large purchases, NaN) are all kept and
+    weigh 1, so a single extreme amount cannot swing the estimate. The
+    sample is taken in the scan, before the join, so the join and the
+    aggregation see only a small share of the purchases.
     """
-    sample = bernoulli_sample(purchases_with_identity, fraction, seed, ROW_IDENTITY)
-    pairs = customer_pairs(customers, sample.select("cust_id", "trans_total"))
+    amount = F.col("trans_total")
+    typical = amount.between(typical_low, typical_high)
+    draw = uniform01(seed, "sample", *[F.col(c) for c in ROW_IDENTITY])
+    kept = purchases_with_identity.where(~F.coalesce(typical, F.lit(False)) & amount.isNotNull()
+                                         | (draw < F.lit(fraction)))
+    weighted = kept.select("cust_id", "trans_total", F.when(F.coalesce(typical, F.lit(True)),
+                                                            F.lit(1.0 / fraction)).otherwise(F.lit(1.0)).alias("_w"))
+    pairs = customer_pairs(customers, weighted)
+    finite = nan_to_null(F.col("trans_total")).cast("double")
     return pairs.groupBy("age_range", "gender").agg(
-        F.avg(nan_to_null(F.col("trans_total")).cast("double")).alias("est_avg"),
-        (F.count(F.lit(1)) / F.lit(fraction)).alias("est_count"))
+        (F.sum(F.col("_w") * finite) / F.sum(F.when(finite.isNotNull(), F.col("_w")))).alias("est_avg"),
+        F.sum("_w").alias("est_count"))
 
 
 def run_approx_buyers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:

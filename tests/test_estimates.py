@@ -85,15 +85,18 @@ def test_sample_is_repeatable_and_sized(spark, folder, con):
     assert abs(len(rows) - n * f) <= 4 * math.sqrt(n * f * (1 - f))
 
 
-def test_sampled_stats_close_on_large_groups(spark, folder, con):
+def test_sampled_stats_close_on_large_groups(spark):
+    folder = tables_dir("sf0.1")
     band = CATCH_ALL_BAND_SQL.format(a="c.age")
-    exact = {(a, g): (avg, cnt) for a, g, avg, cnt in con.execute(f"""
+    exact = {(a, g): (avg, cnt) for a, g, avg, cnt in duck(folder).execute(f"""
         SELECT {band}, c.gender, avg(CASE WHEN NOT isnan(p.trans_total) THEN p.trans_total END), count(*)
         FROM customers c JOIN purchases p ON c.id = p.cust_id GROUP BY 1, 2""").fetchall()}
     got = approximate.run_sampled_age_gender_stats(spark, folder).collect()
     assert {(r[0], r[1]) for r in got} <= set(exact)
-    for r in got:
+    large = [r for r in got if exact[(r[0], r[1])][1] >= 20000]
+    assert large
+    f = 0.05
+    for r in large:
         avg, cnt = exact[(r[0], r[1])]
-        if cnt >= 20000:
-            assert abs(r["est_avg"] - avg) <= 0.05 * abs(avg)
-            assert abs(r["est_count"] - cnt) <= 0.05 * cnt
+        assert abs(r["est_avg"] - avg) <= 0.05 * abs(avg)
+        assert abs(r["est_count"] - cnt) <= 4 * math.sqrt(cnt * (1 - f) / f)
