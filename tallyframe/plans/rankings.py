@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.dedup import latest_customer_rows, one_row_per_key
 from tallyframe.operators.ranking import min_with_ties, outside_range, rank_by_histogram
-from tallyframe.plans.reports import CUSTOMER_COLS, matched_counts_by_name
-from tallyframe.sources.tables import read_customers, read_purchases
-from tallyframe.plans.reports import NAME_PAIR_COUNTS_SQL
+from tallyframe.plans.reports import CUSTOMER_COLS, NAME_PAIR_COUNTS_SQL, matched_counts_by_name
 from tallyframe.plans.sql_common import LATEST_CTE
+from tallyframe.sources.tables import read_customers, read_purchases
 
 
 def name_transaction_counts(customers: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_catch_all, age_band_strict
-from tallyframe.operators.aggregates import max_floored, min_capped, min_ignoring_nan
+from tallyframe.operators.aggregates import max_floored, min_ignoring_nan
 from tallyframe.operators.dedup import latest_customer_rows
 from tallyframe.operators.joins import full_outer_with_defaults
 from tallyframe.operators.ranking import min_with_ties, outside_range

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_strict
-from tallyframe.functions.calendar import seconds_between, utc_date, utc_hour, utc_month
+from tallyframe.functions.calendar import utc_date, utc_hour, utc_month
 from tallyframe.functions.numbers import nan_to_null
 from tallyframe.operators.aggregates import sum_finite_or_zero
 from tallyframe.operators.dedup import latest_customer_rows, one_row_per_key
 from tallyframe.operators.ranking import top_k_per_group
 from tallyframe.operators.sequences import consecutive_gaps
 from tallyframe.plans.reports import CUSTOMER_COLS
-from tallyframe.sources.tables import read_customers, read_purchases
 from tallyframe.plans.sql_common import DISTINCT_PURCHASES_CTE, LATEST_CTE, STRICT_BAND_SQL
+from tallyframe.sources.tables import read_customers, read_purchases
 
 
 def distinct_purchases(purchases: DataFrame) -> DataFrame:
