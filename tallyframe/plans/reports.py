@@ -32,13 +32,24 @@ from tallyframe.sources.tables import read_customers, read_purchases
 CUSTOMER_COLS = ["id", "name", "age", "gender", "country_code", "salary"]
 
 
+def _customer_rows(customers: DataFrame, assume_unique_ids: bool) -> DataFrame:
+    """One row per customer id: the greatest row, or the rows as they are when ids are known unique.
+
+    Passing ``assume_unique_ids=True`` for a table whose ids are unique by
+    construction skips the aggregate (a shuffle and sort of all customers).
+    """
+    rows = customers.select(*CUSTOMER_COLS)
+    return rows if assume_unique_ids else latest_customer_rows(rows)
+
+
 def _last_amount_per_buyer(purchases: DataFrame) -> DataFrame:
     """The amount of each buyer's purchase with the greatest trans_id."""
     return purchases.groupBy("cust_id").agg(F.max_by("trans_total", "trans_id").alias("_amount"))
 
 
-def customer_summary(customers: DataFrame, purchases: DataFrame, min_items_cap: int = 10) -> DataFrame:
-    latest = latest_customer_rows(customers.select(*CUSTOMER_COLS))
+def customer_summary(customers: DataFrame, purchases: DataFrame, min_items_cap: int = 10,
+                     assume_unique_ids: bool = False) -> DataFrame:
+    latest = _customer_rows(customers, assume_unique_ids)
     per_buyer = purchases.groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("trans_total").alias("_sum"),
@@ -54,8 +65,9 @@ def customer_summary(customers: DataFrame, purchases: DataFrame, min_items_cap:
         .cast("int").alias("min_items"))
 
 
-def customer_country_amount(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    latest = latest_customer_rows(customers.select(*CUSTOMER_COLS))
+def customer_country_amount(customers: DataFrame, purchases: DataFrame,
+                            assume_unique_ids: bool = False) -> DataFrame:
+    latest = _customer_rows(customers, assume_unique_ids)
     joined = full_outer_with_defaults(latest.select("id", "country_code"), _last_amount_per_buyer(purchases),
                                       "id", "cust_id", {"country_code": 0})
     return joined.select("id", F.col("country_code").cast("int").alias("country_code"),
@@ -70,8 +82,9 @@ def country_stats(country_amounts: DataFrame) -> DataFrame:
         max_floored(F.col("trans_total"), 0.0).cast("double").alias("max_trans_total"))
 
 
-def customer_demographic_amount(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    latest = latest_customer_rows(customers.select(*CUSTOMER_COLS))
+def customer_demographic_amount(customers: DataFrame, purchases: DataFrame,
+                                assume_unique_ids: bool = False) -> DataFrame:
+    latest = _customer_rows(customers, assume_unique_ids)
     joined = full_outer_with_defaults(latest.select("id", "age", "gender"), _last_amount_per_buyer(purchases),
                                       "id", "cust_id", {"age": 0, "gender": ""})
     return joined.select("id", F.col("age").cast("int").alias("age"), "gender",

@@ -115,3 +115,10 @@ def test_nan_amount_rules(spark):
     row = ag[("[10 to 20)", "female")]
     assert row["min_trans_total"] == 10.5
     assert row["max_trans_total"] != row["max_trans_total"] and row["avg_trans_total"] != row["avg_trans_total"]
+
+
+def test_unique_ids_option_gives_the_same_summary(spark):
+    c, p = fixtures.customers(spark), fixtures.purchases(spark)
+    key = lambda r: repr(tuple(r))
+    for build in (reports.customer_summary, reports.customer_country_amount, reports.customer_demographic_amount):
+        assert sorted(map(key, build(c, p).collect())) == sorted(map(key, build(c, p, assume_unique_ids=True).collect()))
