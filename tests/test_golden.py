@@ -122,3 +122,34 @@ def test_unique_ids_option_gives_the_same_summary(spark):
     key = lambda r: repr(tuple(r))
     for build in (reports.customer_summary, reports.customer_country_amount, reports.customer_demographic_amount):
         assert sorted(map(key, build(c, p).collect())) == sorted(map(key, build(c, p, assume_unique_ids=True).collect()))
+
+
+def test_edge_cases(spark):
+    from tallyframe import schemas
+    c = fixtures.customers(spark)
+    p = fixtures.purchases(spark)
+    # a null age forms its own (null) band in the per-purchase statistics
+    with_null_age = spark.createDataFrame(fixtures.CUSTOMER_ROWS[:-1] + [(10, "Gus", None, "male", 10, 7000.0)],
+                                          schemas.CUSTOMERS)
+    bands = {(r[0], r[1]) for r in reports.age_gender_transaction_stats(with_null_age, p).collect()}
+    assert (None, "male") in bands
+    # one NaN amount: min and max skip it, the mean becomes NaN
+    nan_rows = [(11, 2, float("nan"), 1, "n")]
+    cda = reports.customer_demographic_amount(c, spark.createDataFrame(fixtures.PURCHASE_ROWS + nan_rows,
+                                                                       schemas.PURCHASES))
+    stats = {(r[0], r[1]): r for r in reports.age_gender_customer_stats(cda).collect()}
+    male_teen = stats[("[10 to 20)", "male")]
+    assert male_teen["min_trans_total"] is None and male_teen["max_trans_total"] == 0.0
+    assert male_teen["avg_trans_total"] != male_teen["avg_trans_total"]
+    # strict bounds: with low 2 and high 3, counts of exactly 2 and 3 stay out
+    counts = spark.createDataFrame([(i, f"c{i}", 30, "male", cc, 1.0) for i, cc in
+                                    enumerate([1, 2, 2, 3, 3, 3, 4, 4, 4, 4])], schemas.CUSTOMERS)
+    assert sorted(tuple(r) for r in reports.country_count_outliers(counts, 2, 3).collect()) == [(1, 1), (4, 4)]
+    # no purchases at all
+    none = p.limit(0)
+    assert reports.age_gender_transaction_stats(c, none).count() == 0
+    summary = reports.customer_summary(c, none).collect()
+    assert {(r["num_transactions"], r["total_sum"], r["min_items"]) for r in summary} == {(0, 0.0, 10)}
+    # a repeated id is one summary row but two rows per country
+    doubled = spark.createDataFrame(fixtures.CUSTOMER_ROWS + [fixtures.CUSTOMER_ROWS[0]], schemas.CUSTOMERS)
+    assert dict(tuple(r) for r in reports.country_count_outliers(doubled, 0, 0).collect())[1] == 3
