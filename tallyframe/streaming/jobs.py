@@ -140,11 +140,16 @@ def customer_summary(spark: SparkSession, customers: DataFrame, landing: str, ou
     """Per-customer purchase summary kept current as purchases arrive.
 
     Per-buyer counts, sums and minima live in the streaming aggregation
-    state; each micro-batch upserts the rows of the buyers it changed. Every
-    customer starts with a zero row (0, 0, cap), written once before the
-    stream, so customers without purchases are present too.
+    state; each micro-batch upserts the rows of the buyers it changed. The
+    de-duplicated customers are written once per run and each micro-batch
+    joins its changed buyers to that snapshot. Every customer starts with a
+    zero row (0, 0, cap), written before the stream, so customers without
+    purchases are present too.
     """
-    latest = latest_customer_rows(customers.select(*CUSTOMER_COLS)).select("id", "name", "salary")
+    snapshot = f"{out_dir}/customers"
+    latest_customer_rows(customers.select(*CUSTOMER_COLS)).select("id", "name", "salary") \
+        .write.mode("overwrite").parquet(snapshot)
+    latest = spark.read.parquet(snapshot)
     table = f"{out_dir}/table"
     values = ["id", "name", "salary", "num_transactions", "total_sum", "min_items"]
 
