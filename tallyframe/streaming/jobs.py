@@ -118,9 +118,11 @@ def hourly_spend_watermarked(spark: SparkSession, landing: str, out_dir: str, la
     """Hourly spend with bounded state.
 
     The watermark trails the largest trans_time seen by ``lateness``. A
-    window is written once, when the watermark passes its end; rows whose
-    trans_time is already behind the watermark are dropped, and copies are
-    recognised only while their original is within the watermark.
+    window is written once, when the watermark passes its end, and its state
+    is then dropped. A row is dropped when its trans_time is behind the
+    watermark of the previous micro-batch (Spark judges late rows one batch
+    behind when operators are chained); copies are recognised only while
+    their original is within the watermark.
     """
     stream = (purchase_stream(spark, landing, files_per_trigger)
               .withWatermark("trans_time", lateness)

@@ -117,3 +117,26 @@ def test_lines_ingest_and_upsert(spark):
     batch = L.accepted(L.classify_customer_lines(
         spark.createDataFrame([r for p in parts for r in p], schemas.LINES)), L.CUSTOMER_LAYOUT)
     assert batch.count() == 4
+
+
+def test_watermark_closes_windows_and_drops_rows_behind_it(spark):
+    base = dt.datetime(2025, 6, 1)
+
+    def row(tid, hour, minute, arrive_hours):
+        t = base + dt.timedelta(hours=hour, minutes=minute)
+        return (tid, 1, 10.0, 1, "w", t, base + dt.timedelta(hours=arrive_hours))
+
+    # Late rows are judged against the watermark of the previous micro-batch, so the late row
+    # and the copy arrive one batch after the one that moved the watermark past their window.
+    parts = [[row(1, 10, 0, 10), row(2, 10, 30, 10)],           # window 10:00
+             [row(3, 13, 0, 13)],                               # watermark moves to 12:00
+             [row(5, 14, 30, 14)],                              # window 10:00 is closed and written
+             [row(4, 10, 45, 15), row(2, 10, 30, 15)]]          # a late row and a late copy
+    root = tempfile.mkdtemp(prefix="watermark-")
+    landing = os.path.join(root, "landing")
+    for part in parts:
+        spark.createDataFrame(part, schemas.PURCHASES_TIMED).coalesce(1).write.mode("append").parquet(landing)
+    got = {r["window_start"]: r["num_purchases"] for r in
+           jobs.hourly_spend_watermarked(spark, landing, os.path.join(root, "out"), lateness="1 hour").collect()}
+    assert got[base + dt.timedelta(hours=10)] == 2
+    assert base + dt.timedelta(hours=14) not in got
