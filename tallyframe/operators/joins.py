@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyframe.operators.sketches import frequent_keys
 
 
 def full_outer_with_defaults(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -31,14 +34,22 @@ def full_outer_with_defaults(left: DataFrame, right: DataFrame, left_key: str, r
 def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
     """Keys holding at least ``min_share`` of the rows (null excluded).
 
-    At most 1 / min_share keys can qualify, so the list collected to the
-    driver has a proven bound.
+    Integer keys are found with per-partition Misra-Gries summaries of
+    capacity 2 / min_share, so only bounded summaries are shuffled; every
+    key at or above the share is returned, plus possibly keys down to half
+    of it. Other key types use an exact count per key. Either way at most
+    2 / min_share keys come back to the driver.
     """
-    total = df.agg(F.count(F.lit(1)).alias("n"))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    heavy = counts.where(F.col("rows") >= F.lit(min_share) * total.scalar())
-    rows = heavy.select(key).limit(int(1 / min_share) + 1).collect()
-    return [r[0] for r in rows]
+    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    bound = int(2 / min_share) + 1
+    if isinstance(df.schema[key].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        capacity = bound
+        estimates = frequent_keys(df, key, capacity)
+        heavy = estimates.where(F.col("estimate") >= F.lit(min_share) * total - total / F.lit(capacity + 1))
+    else:
+        counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        heavy = counts.where(F.col("rows") >= F.lit(min_share) * total)
+    return [r[0] for r in heavy.select(key).limit(bound).collect()]
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
