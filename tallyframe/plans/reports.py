@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_catch_all, age_band_strict
-from tallyframe.operators.aggregates import max_floored, min_ignoring_nan
+from tallyframe.operators.aggregates import exact_sum, max_floored, min_ignoring_nan
 from tallyframe.operators.dedup import latest_customer_rows
 from tallyframe.operators.joins import full_outer_with_defaults
 from tallyframe.operators.ranking import min_with_ties, outside_range
@@ -47,24 +47,41 @@ def _last_amount_per_buyer(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("cust_id").agg(F.max_by("trans_total", "trans_id").alias("_amount"))
 
 
-def customer_summary(customers: DataFrame, purchases: DataFrame, min_items_cap: int = 10,
-                     assume_unique_ids: bool = False) -> DataFrame:
+def summary_parts(customers: DataFrame, purchases: DataFrame, min_items_cap: int = 10,
+                  assume_unique_ids: bool = False, exact_totals: bool = False) -> DataFrame:
+    """The customer summary before typing: id, name, salary, count, total, fewest items.
+
+    With ``exact_totals`` the total is a decimal sum (null when any amount
+    is NaN, flagged by ``total_is_nan``), for reports that print it to a
+    fixed number of decimals.
+    """
     latest = _customer_rows(customers, assume_unique_ids)
+    if exact_totals:
+        total, has_nan = exact_sum(F.col("trans_total"))
+        totals = [total.alias("_sum"), has_nan.alias("total_is_nan")]
+    else:
+        totals = [F.sum("trans_total").alias("_sum"), F.lit(False).alias("total_is_nan")]
     per_buyer = purchases.groupBy("cust_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("trans_total").alias("_sum"),
-        F.min("trans_num_items").alias("_min_items"))
+        F.count(F.lit(1)).alias("_n"), *totals, F.min("trans_num_items").alias("_min_items"))
     joined = full_outer_with_defaults(latest.select("id", "name", "salary"), per_buyer, "id", "cust_id",
-                                      {"name": "", "_n": 0})
+                                      {"name": "", "_n": 0, "total_is_nan": False})
+    zero = F.lit(0).cast("decimal(38,18)") if exact_totals else F.lit(0.0)
     return joined.select(
         "id", "name",
         F.coalesce(F.col("salary").cast("double"), F.lit(0.0)).alias("salary"),
         F.col("_n").cast("long").alias("num_transactions"),
-        F.coalesce(F.col("_sum"), F.lit(0.0)).cast("double").alias("total_sum"),
+        F.coalesce(F.col("_sum"), zero).alias("total_sum"), "total_is_nan",
         F.least(F.coalesce(F.col("_min_items"), F.lit(min_items_cap)), F.lit(min_items_cap))
         .cast("int").alias("min_items"))
 
 
+def customer_summary(customers: DataFrame, purchases: DataFrame, min_items_cap: int = 10,
+                     assume_unique_ids: bool = False) -> DataFrame:
+    parts = summary_parts(customers, purchases, min_items_cap, assume_unique_ids)
+    return parts.select("id", "name", "salary", "num_transactions",
+                        F.col("total_sum").cast("double").alias("total_sum"), "min_items")
+
+
 def customer_country_amount(customers: DataFrame, purchases: DataFrame,
                             assume_unique_ids: bool = False) -> DataFrame:
     latest = _customer_rows(customers, assume_unique_ids)

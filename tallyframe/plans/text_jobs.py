@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import parse_integer, six_decimals
-from tallyframe.operators.aggregates import exact_sum
-from tallyframe.operators.dedup import latest_customer_rows
-from tallyframe.operators.joins import full_outer_with_defaults
 from tallyframe.operators.ranking import global_positions
 from tallyframe.plans import reports
 from tallyframe.session import fresh_dir
@@ -92,20 +89,11 @@ def customer_summary_lines(customers: DataFrame, purchases: DataFrame, min_items
     Amounts are summed in decimal so that the sixth decimal is rounded
     half-even from the sum itself, not from a floating-point running total.
     """
-    latest = latest_customer_rows(customers.select(*reports.CUSTOMER_COLS))
-    total, has_nan = exact_sum(F.col("trans_total"))
-    per_buyer = purchases.groupBy("cust_id").agg(
-        F.count(F.lit(1)).alias("_n"), total.alias("_sum"), has_nan.alias("_nan"),
-        F.min("trans_num_items").alias("_min_items"))
-    joined = full_outer_with_defaults(latest.select("id", "name", "salary"), per_buyer, "id", "cust_id",
-                                      {"name": "", "_n": 0})
-    total_text = F.when(F.col("_nan"), F.lit("NaN")).otherwise(
-        six_decimals(F.coalesce(F.col("_sum"), F.lit(0).cast("decimal(38,18)"))))
-    min_items = F.least(F.coalesce(F.col("_min_items"), F.lit(min_items_cap)), F.lit(min_items_cap))
-    return joined.select(F.concat_ws(
-        ",", F.coalesce(F.col("id").cast("string"), F.lit("")), F.col("name"),
-        six_decimals(F.coalesce(F.col("salary").cast("double"), F.lit(0.0))),
-        F.col("_n").cast("string"), total_text, min_items.cast("string")).alias("line"))
+    parts = reports.summary_parts(customers, purchases, min_items_cap, exact_totals=True)
+    total_text = F.when(F.col("total_is_nan"), F.lit("NaN")).otherwise(six_decimals(F.col("total_sum")))
+    return parts.select(F.concat_ws(
+        ",", F.coalesce(F.col("id").cast("string"), F.lit("")), F.col("name"), six_decimals(F.col("salary")),
+        F.col("num_transactions").cast("string"), total_text, F.col("min_items").cast("string")).alias("line"))
 
 
 def customer_summary_formatted(spark: SparkSession, customers: DataFrame, purchases: DataFrame,
