@@ -214,6 +214,26 @@ def monthly_retention(purchases: DataFrame) -> DataFrame:
         F.when(F.col("_prev") > 0, F.col("retained_customers") / F.col("_prev")).alias("retention_rate"))
 
 
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Buyers grouped by the month of their first purchase, followed month by month.
+
+    For each cohort month and each number of months since it: how many of
+    the cohort bought in that month, the cohort's size, and their ratio.
+    Built from distinct (buyer, month) pairs, one per buyer and month.
+    """
+    active = (purchases.where(F.col("cust_id").isNotNull())
+              .select("cust_id", utc_month(F.col("trans_time")).alias("month")).distinct())
+    first = active.groupBy("cust_id").agg(F.min("month").alias("cohort_month"))
+    tracked = active.join(first, "cust_id").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+    counts = tracked.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = counts.where(F.col("months_since") == 0).select("cohort_month",
+                                                            F.col("active_customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "active_customers", "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"))
+
+
 # ---- entry points over stored tables ------------------------------------
 
 def _both(spark, tables_dir):
@@ -268,6 +288,10 @@ def run_monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_retention(read_purchases(spark, tables_dir))
 
 
+def run_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_retention(read_purchases(spark, tables_dir))
+
+
 # ---- the same reports stated in SQL (DuckDB dialect), used by the tests --
 
 
@@ -355,3 +379,15 @@ SELECT c.month, c.active_customers, c.retained_customers,
        CAST(c.retained_customers AS DOUBLE) / p.active_customers AS retention_rate
 FROM counts c LEFT JOIN counts p ON p.month = c.month - INTERVAL 1 MONTH
 """
+
+COHORT_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT cust_id, CAST(date_trunc('month', timezone('UTC', trans_time)) AS DATE) AS month
+                FROM purchases WHERE cust_id IS NOT NULL),
+firsts AS (SELECT cust_id, min(month) AS cohort_month FROM active GROUP BY cust_id),
+counts AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since,
+                  count(*) AS active_customers
+           FROM active a JOIN firsts f USING (cust_id) GROUP BY 1, 2)
+SELECT c.cohort_month, c.months_since, c.active_customers, s.active_customers AS cohort_size,
+       CAST(c.active_customers AS DOUBLE) / s.active_customers AS retention_rate
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+"""
