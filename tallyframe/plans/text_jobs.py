@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import parse_integer, six_decimals
@@ -33,22 +33,25 @@ def ingest_lines(spark: SparkSession, raw_lines: DataFrame, layout, out_dir: str
     Every line is written once into ``out_dir/parsed``, partitioned by
     ``status``: the ``accepted`` partition is the typed table (its ``line``
     and ``reason`` are null) and the ``rejected`` partition is the
-    quarantine (file, line number, text and reason). Counts of read, valid
-    and rejected lines come from the Parquet footers of the written files.
+    quarantine (file, line number, text and reason). The counts of read,
+    valid and rejected lines are observed while the write runs, so no
+    extra pass is needed; they are also written to ``out_dir/report``.
     """
     classified = L.classify_lines(raw_lines, layout)
     bad = F.col("reason").isNotNull()
     names = [name for name, _ in layout]
     parsed_path = f"{out_dir}/parsed"
+    counts = Observation("ingest")
     (classified.select("file", "line_no", *[F.when(~bad, F.col(n)).alias(n) for n in names],
                        F.when(bad, F.col("line")).alias("line"), "reason",
                        F.when(bad, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"))
+     .observe(counts, F.count(F.lit(1)).alias("read"), F.count_if(~bad).alias("valid"),
+              F.count_if(bad).alias("rejected"))
      .write.mode("append").partitionBy("status").parquet(parsed_path))
-    counts = {r[0]: r[1] for r in spark.read.parquet(parsed_path).groupBy("status").count().collect()}
-    valid, rejected_count = counts.get("accepted", 0), counts.get("rejected", 0)
-    report = {"read": valid + rejected_count, "valid": valid, "rejected": rejected_count,
+    seen = counts.get
+    report = {"read": seen["read"], "valid": seen["valid"], "rejected": seen["rejected"],
               "table": f"{parsed_path}/status=accepted", "quarantine": f"{parsed_path}/status=rejected"}
-    spark.createDataFrame([(json.dumps(report),)], "value string").write.text(f"{out_dir}/report")
+    spark.range(1).select(F.lit(json.dumps(report)).alias("value")).write.text(f"{out_dir}/report")
     return report
 
 
