@@ -153,3 +153,52 @@ def test_edge_cases(spark):
     # a repeated id is one summary row but two rows per country
     doubled = spark.createDataFrame(fixtures.CUSTOMER_ROWS + [fixtures.CUSTOMER_ROWS[0]], schemas.CUSTOMERS)
     assert dict(tuple(r) for r in reports.country_count_outliers(doubled, 0, 0).collect())[1] == 3
+
+
+def test_six_decimal_lines_match_exact_rounding(spark):
+    """Every formatted line equals exact half-even rounding of the exact float sums."""
+    import math
+    from decimal import ROUND_HALF_EVEN, Decimal
+    from fractions import Fraction
+
+    from tests.conftest import duck, tables_dir
+
+    folder = tables_dir("sf0.01")
+    con = duck(folder)
+    latest = {}
+    for cid, name, age, gender, country, salary in con.execute(
+            "SELECT id, name, age, gender, country_code, salary FROM customers").fetchall():
+        row = (name, age, gender, country, salary)
+        best = latest.get(cid)
+        key = tuple((0,) if v is None else (1, v) for v in row)
+        if best is None or key > best[0]:
+            latest[cid] = (key, row)
+    sums, counts, items = {}, {}, {}
+    for cust, total, n_items in con.execute("SELECT cust_id, trans_total, trans_num_items FROM purchases").fetchall():
+        counts[cust] = counts.get(cust, 0) + 1
+        if total is not None:
+            sums[cust] = sums.get(cust, Fraction(0)) + (Fraction(total) if not math.isnan(total) else Fraction(0))
+            if math.isnan(total):
+                sums.setdefault(("nan", cust), True)
+        if n_items is not None:
+            items[cust] = min(items.get(cust, 10), n_items)
+
+    def six(value):
+        exact = Decimal(value.numerator) / Decimal(value.denominator)
+        return str(exact.quantize(Decimal("0.000001"), ROUND_HALF_EVEN))
+
+    from decimal import getcontext
+    getcontext().prec = 60
+    expected = set()
+    keys = set(latest) | set(counts)
+    for k in keys:
+        name, salary = ("", 0.0) if k not in latest else (latest[k][1][0] or "", latest[k][1][4] or 0.0)
+        total = "NaN" if ("nan", k) in sums else six(sums.get(k, Fraction(0)))
+        expected.add(",".join(["" if k is None or k not in latest else str(k), name, six(Fraction(salary)),
+                               str(counts.get(k, 0)), total, str(min(items.get(k, 10), 10))]))
+    import os
+    import tempfile
+    got = {r[0] for r in text_jobs.customer_summary_formatted(
+        spark, spark.read.parquet(folder + "/customers.parquet"), spark.read.parquet(folder + "/purchases.parquet"),
+        os.path.join(tempfile.mkdtemp(prefix="exact-"), "lines")).collect()}
+    assert got == expected
