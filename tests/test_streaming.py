@@ -140,3 +140,17 @@ def test_watermark_closes_windows_and_drops_rows_behind_it(spark):
            jobs.hourly_spend_watermarked(spark, landing, os.path.join(root, "out"), lateness="1 hour").collect()}
     assert got[base + dt.timedelta(hours=10)] == 2
     assert base + dt.timedelta(hours=14) not in got
+
+
+def test_versioned_table_compaction(spark):
+    from tallyframe.streaming.tables import compact, read_current, write_version
+    root = tempfile.mkdtemp(prefix="versions-")
+    table = os.path.join(root, "table")
+    write_version(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), table, 0)
+    write_version(spark.createDataFrame([(2, "c"), (None, "n")], "k long, v string"), table, 1)
+    write_version(spark.createDataFrame([(2, "c")], "k long, v string"), table, 1)
+    current = sorted(repr(tuple(r)) for r in read_current(spark, table, ["k"], ["v"]).collect())
+    assert current == sorted([repr((1, "a")), repr((2, "c"))])
+    out = os.path.join(root, "compacted")
+    compact(spark, table, ["k"], ["v"], out)
+    assert sorted(repr(tuple(r)) for r in spark.read.parquet(out).collect()) == current
