@@ -53,19 +53,22 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                hot: Sequence | None = None, buckets: int = 32) -> DataFrame:
+                hot: Sequence | None = None, buckets: int | None = None) -> DataFrame:
     """Equi-join a large fact table to a dimension, splitting hot keys.
 
-    Fact rows of a hot key are spread over ``buckets`` salt values drawn
-    from a hash of the whole row; the dimension rows of those keys (few, as
-    there are few hot keys) are copied once per salt. All other keys join
-    with salt 0. The result equals the plain join, but no single task
-    receives all rows of a hot key.
+    Fact rows of a hot key are spread over ``buckets`` salt values (by
+    default the session's shuffle partition count) drawn from a hash of the
+    whole row; the dimension rows of those keys (few, as there are few hot
+    keys) are copied once per salt. All other keys join with salt 0. The
+    result equals the plain join, but no single task receives all rows of a
+    hot key.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     if not hot:
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
+    if buckets is None:
+        buckets = max(2, int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hot_lit = [F.lit(k) for k in hot]
     is_hot_fact = F.col(fact_key).isin(*hot_lit)
     salt = F.when(is_hot_fact, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]),

@@ -38,15 +38,17 @@ def rank_by_histogram(df: DataFrame, value: str, rank_col: str = "rank",
 
 
 def top_k_per_group(df: DataFrame, group: str, value: str, k: int, rank_col: str = "rank",
-                    buckets: int = 16) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Rows whose rank within ``group`` is at most ``k``; rank = 1 + rows with a greater value.
 
     Ranking runs in two steps so no task holds a whole group: first within
     (group, hash bucket), keeping local ranks up to k, then within the group
     over the survivors only. A row's local rank never exceeds its group
     rank, and every row above a survivor also survives, so the final ranks
-    are exact.
+    are exact. ``buckets`` defaults to the session's shuffle partition count.
     """
+    if buckets is None:
+        buckets = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
     local_w = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
     survivors = (df.withColumn("_bucket", bucket)
