@@ -165,7 +165,8 @@ def amount_outliers_by_country(customers: DataFrame, purchases: DataFrame, z_lim
     (count, mean and sum of squared deviations). Before purchases are
     matched to countries, every amount that is an inlier for all countries
     at once is dropped with two scalar bounds, so only candidate rows take
-    part in the join.
+    part in the join (they are few unless countries' ranges do not overlap;
+    then adaptive execution splits a skewed join partition).
     """
     d = distinct_purchases(purchases).where(F.col("cust_id").isNotNull()).select(
         "trans_id", "cust_id", _finite().alias("amount")).where(F.col("amount").isNotNull())
