@@ -4,7 +4,8 @@
 * Quartiles use Spark's mergeable quantile summaries (``percentile_approx``).
 * Heavy hitters use per-partition Misra-Gries summaries.
 * Samples keep each row by a hash of its stored position, so they repeat
-  exactly for the same seed and input.
+  exactly for the same seed and input. The sampled age and gender estimate
+  keeps the rare atypical amounts whole and samples only the typical ones.
 """
 
 from __future__ import annotations
