@@ -28,13 +28,16 @@ def rank_by_histogram(df: DataFrame, value: str, rank_col: str = "rank",
 
     Instead of one global window, count rows per distinct value, rank that
     histogram (one row per distinct value, far fewer than rows) and join the
-    ranks back. Ties share a rank.
+    ranks back. Ties share a rank. For counts, the histogram has at most
+    sqrt(2 * total) rows (distinct positive counts add up to at most the
+    total), so it is broadcast: many rows share a value, and a shuffled join
+    on the value would put them all in one task.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(value).asc() if ascending else F.col(value).desc()
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).alias(rank_col))
-    return df.join(ranks, value, "inner")
+    return df.join(F.broadcast(ranks), value, "inner")
 
 
 def top_k_per_group(df: DataFrame, group: str, value: str, k: int, rank_col: str = "rank",

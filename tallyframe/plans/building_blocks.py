@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_catch_all, age_band_strict
 from tallyframe.operators.aggregates import min_capped, sum_or_zero
+from tallyframe.operators.joins import hot_keys, salted_join
 from tallyframe.sources.tables import read_customers, read_purchases
 
 
@@ -33,10 +34,11 @@ def run_age_band_catch_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (customer row, purchase row) pair with id = cust_id."""
+    """Every (customer row, purchase row) pair with id = cust_id; buyers with many rows are salted."""
     c = read_customers(spark, tables_dir).select("id", "name")
     p = read_purchases(spark, tables_dir).select("trans_id", "cust_id", "trans_total")
-    return c.join(p, c["id"] == p["cust_id"], "inner").select("id", "name", "trans_id", "trans_total")
+    pairs = salted_join(p, c, "cust_id", "id", "inner", hot_keys(p, "cust_id", 0.01))
+    return pairs.select("id", "name", "trans_id", "trans_total")
 
 
 def run_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
