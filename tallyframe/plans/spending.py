@@ -85,14 +85,17 @@ def country_age_gender_rollup(customers: DataFrame, purchases: DataFrame) -> Dat
     """Counts and totals at (country, band, gender), (country, band), (country) and overall."""
     m = _matched(customers, purchases).select(
         "country_code", age_band_strict(F.col("age")).alias("age_range"), "gender", "_n", "_sum")
-    rolled = m.rollup("country_code", "age_range", "gender").agg(
-        F.grouping_id().alias("_gid"),
-        F.sum("_n").cast("long").alias("num_purchases"),
-        F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("total_spent"))
-    level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2)
-             .when(F.col("_gid") == 3, 1).otherwise(0)).cast("int")
-    return rolled.select(level.alias("level"), "country_code", "age_range", "gender",
-                         "num_purchases", "total_spent")
+    sums = [F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("num_purchases"),
+            F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("total_spent")]
+    rolled = m.rollup("country_code", "age_range", "gender").agg(F.grouping_id().alias("_gid"), *sums)
+    level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).otherwise(1)).cast("int")
+    grouped = rolled.where(F.col("_gid") != 7).select(level.alias("level"), "country_code", "age_range",
+                                                      "gender", "num_purchases", "total_spent")
+    # The grand total is a global aggregate, so it exists (with zeros) even when nothing matched.
+    total = m.agg(*sums).select(F.lit(0).alias("level"), F.lit(None).cast("int").alias("country_code"),
+                                F.lit(None).cast("string").alias("age_range"),
+                                F.lit(None).cast("string").alias("gender"), "num_purchases", "total_spent")
+    return grouped.unionByName(total)
 
 
 def top_spenders_per_country(customers: DataFrame, purchases: DataFrame, k: int = 10) -> DataFrame:

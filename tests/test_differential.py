@@ -61,3 +61,62 @@ def test_reports_agree_with_sql(spark, customers, purchases):
     con.register("purchases", _table(purchases, schemas.PURCHASES))
     for name, build, sql in CASES:
         assert_same_rows(build(c, p).collect(), con.execute(sql).fetchall(), name)
+
+
+def _timed_purchase():
+    import datetime as dt
+    base = dt.datetime(2025, 3, 30, 22, 0)
+    times = st.integers(0, 60).map(lambda h: base + dt.timedelta(hours=h * 7))
+    delays = st.sampled_from([0, 30, 4000, 90000])
+    return st.tuples(st.integers(1, 30), st.one_of(st.none(), st.integers(1, 8)), amounts,
+                     st.one_of(st.none(), st.integers(0, 14)), st.sampled_from(["d", " ", None]),
+                     times, delays).map(lambda r: r[:6] + (r[5] + dt.timedelta(seconds=r[6]),))
+
+
+def _timed_table(rows):
+    tz = pa.timestamp("us", tz="UTC")
+    columns = list(zip(*rows)) if rows else [[] for _ in range(7)]
+    types = [pa.int64(), pa.int64(), pa.float32(), pa.int32(), pa.string(), tz, tz]
+    names = schemas.PURCHASES_TIMED.names
+    utc = [[v.replace(tzinfo=__import__("datetime").timezone.utc) if hasattr(v, "tzinfo") else v for v in col]
+           for col in columns]
+    return pa.table({n: pa.array(col, type=t) for n, col, t in zip(names, utc, types)})
+
+
+def _spending_cases():
+    from tallyframe.plans import quality, rankings, spending
+    return [
+        ("customer_spend_profile", lambda c, p: spending.customer_spend_profile(p), spending.CUSTOMER_SPEND_PROFILE_SQL),
+        ("country_spend_summary", spending.country_spend_summary, spending.COUNTRY_SPEND_SUMMARY_SQL),
+        ("country_stats_all_purchases", spending.country_stats_all_purchases,
+         spending.COUNTRY_STATS_ALL_PURCHASES_SQL),
+        ("country_age_gender_rollup", spending.country_age_gender_rollup, spending.COUNTRY_AGE_GENDER_ROLLUP_SQL),
+        ("top_spenders_per_country", spending.top_spenders_per_country, spending.TOP_SPENDERS_PER_COUNTRY_SQL),
+        ("daily_country_spend", spending.daily_country_spend, spending.DAILY_COUNTRY_SPEND_SQL),
+        ("monthly_active_customers", lambda c, p: spending.monthly_active_customers(p),
+         spending.MONTHLY_ACTIVE_CUSTOMERS_SQL),
+        ("purchase_gap_stats", lambda c, p: spending.purchase_gap_stats(p), spending.PURCHASE_GAP_STATS_SQL),
+        ("hourly_purchase_profile", lambda c, p: spending.hourly_purchase_profile(p),
+         spending.HOURLY_PURCHASE_PROFILE_SQL),
+        ("purchase_domain_violations", lambda c, p: quality.purchase_domain_violations(p, c),
+         quality.PURCHASE_DOMAIN_VIOLATIONS_SQL),
+        ("orphan_purchases", lambda c, p: quality.orphan_purchases(p, c), quality.ORPHAN_PURCHASES_SQL),
+        ("late_purchases", lambda c, p: quality.late_purchases(p), quality.LATE_PURCHASES_SQL),
+        ("least_active_customer_ids", rankings.least_active_customer_ids, rankings.LEAST_ACTIVE_CUSTOMER_IDS_SQL),
+        ("name_transaction_counts", rankings.name_transaction_counts, rankings.NAME_TRANSACTION_COUNTS_SQL),
+    ]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck),
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(customer, max_size=9), st.lists(_timed_purchase(), max_size=20))
+def test_spending_reports_agree_with_sql(spark, customers, purchases):
+    purchases = _copies_agree(purchases)
+    c = spark.createDataFrame(customers, schemas.CUSTOMERS)
+    p = spark.createDataFrame(purchases, schemas.PURCHASES_TIMED)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("customers", _table(customers, schemas.CUSTOMERS))
+    con.register("purchases", _timed_table(purchases))
+    for name, build, sql in _spending_cases():
+        assert_same_rows(build(c, p).collect(), con.execute(sql).fetchall(), name)
