@@ -120,3 +120,38 @@ def test_spending_reports_agree_with_sql(spark, customers, purchases):
     con.register("purchases", _timed_table(purchases))
     for name, build, sql in _spending_cases():
         assert_same_rows(build(c, p).collect(), con.execute(sql).fetchall(), name)
+
+
+TOKENS = ["1", "12", "-3", "+4", " 5 ", "007", "12.7", "2.6822E+03", "1e39", "1e-50", "-.5", "5.", ".", "x", "NULL",
+          "NaN", "Infinity", "", " ", "99999999999999999999", "2147483648", '"q', "Ann", "male", "a b"]
+
+
+def _line():
+    field = st.sampled_from(TOKENS)
+    sep = st.sampled_from([",", ",", ",", ";"])
+    end = st.sampled_from(["", "", ",", "\r", ",,"])
+    return st.tuples(st.lists(st.tuples(field, sep), min_size=0, max_size=8), end).map(
+        lambda t: "".join(f + s for f, s in t[0])[:-1] + t[1] if t[0] else t[1])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck),
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(_line(), min_size=1, max_size=30))
+def test_line_parsers_agree_with_sql(spark, texts):
+    from tallyframe.plans import text_jobs
+    from tallyframe.sources import lines as L
+    rows = [("f.txt", i + 1, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, schemas.LINES)
+    con = duckdb.connect()
+    for name in ("customer_lines", "purchase_lines"):
+        con.register(name, pa.table({"file": pa.array([r[0] for r in rows]),
+                                     "line_no": pa.array([r[1] for r in rows], type=pa.int64()),
+                                     "line": pa.array([r[2] for r in rows])}))
+    checks = [
+        (L.accepted(L.classify_customer_lines(df), L.CUSTOMER_LAYOUT), text_jobs.INGEST_CUSTOMER_LINES_SQL),
+        (L.accepted(L.classify_purchase_lines(df), L.PURCHASE_LAYOUT), text_jobs.INGEST_PURCHASE_LINES_SQL),
+        (L.load_customer_lines_lenient(df), text_jobs.LOAD_CUSTOMER_LINES_LENIENT_SQL),
+        (L.load_purchase_lines_lenient(df), text_jobs.LOAD_PURCHASE_LINES_LENIENT_SQL),
+    ]
+    for got, sql in checks:
+        assert_same_rows(got.collect(), con.execute(sql).fetchall(), sql[:40])
