@@ -104,6 +104,19 @@ def _spending_cases():
         ("late_purchases", lambda c, p: quality.late_purchases(p), quality.LATE_PURCHASES_SQL),
         ("least_active_customer_ids", rankings.least_active_customer_ids, rankings.LEAST_ACTIVE_CUSTOMER_IDS_SQL),
         ("name_transaction_counts", rankings.name_transaction_counts, rankings.NAME_TRANSACTION_COUNTS_SQL),
+        ("country_distinct_customer_outliers", lambda c, p: rankings.country_distinct_customer_outliers(c),
+         rankings.COUNTRY_DISTINCT_CUSTOMER_OUTLIERS_SQL),
+        ("customer_domain_violations", lambda c, p: quality.customer_domain_violations(c),
+         quality.CUSTOMER_DOMAIN_VIOLATIONS_SQL),
+        ("duplicate_customer_ids", lambda c, p: quality.duplicate_customer_ids(c), quality.DUPLICATE_CUSTOMER_IDS_SQL),
+        ("customers_without_purchases", quality.customers_without_purchases,
+         quality.CUSTOMERS_WITHOUT_PURCHASES_SQL),
+        ("shared_customer_names", lambda c, p: quality.shared_customer_names(c), quality.SHARED_CUSTOMER_NAMES_SQL),
+        ("repeated_purchase_rows", lambda c, p: quality.repeated_purchase_rows(p), quality.REPEATED_PURCHASE_ROWS_SQL),
+        ("items_per_purchase_distribution", lambda c, p: spending.items_per_purchase_distribution(p),
+         spending.ITEMS_PER_PURCHASE_DISTRIBUTION_SQL),
+        ("monthly_retention", lambda c, p: spending.monthly_retention(p), spending.MONTHLY_RETENTION_SQL),
+        ("cohort_retention", lambda c, p: spending.cohort_retention(p), spending.COHORT_RETENTION_SQL),
     ]
 
 
