@@ -24,7 +24,10 @@ from tallyframe.llm.hashing import mix, shingle_hashes, slices, word_hashes
 
 CHUNKS, WIDTH, ERRORS, BITS = 8, 5, 1, 16
 SYMBOLS = CHUNKS * WIDTH
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Long one-bit signatures tell beforehand which pairs are not worth a full comparison: at a similarity s they
+# differ in LONG_BITS * (1 - s) / 2 bits on average, and by SLACK standard deviations more once in 100,000 times.
+LONG_BITS, SLACK = 512, 4.3
+_SEEDS = np.random.default_rng(7).integers(1, 2**63, SYMBOLS + LONG_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _signatures(words: int):
@@ -41,7 +44,7 @@ def _signatures(words: int):
                 if len(full):
                     flat = np.concatenate(sets)
                     first = np.concatenate([[0], np.cumsum(sizes[full])])[:-1]
-                    for i, seed in enumerate(_SEEDS):
+                    for i, seed in enumerate(_SEEDS[:SYMBOLS]):
                         least = np.minimum.reduceat((flat ^ (flat >> np.uint64(32))) * seed, first)
                         symbols[full, i] = (mix(least) >> np.uint64(64 - BITS)).astype(np.int32)
                     for i in range(2):
@@ -67,6 +70,23 @@ def _keys() -> F.Column:
     return F.array(*keys)
 
 
+def _long_signatures(words: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lo, hi in slices(batch["text"].str.len().tolist(), 4_000_000):
+                part = batch.iloc[lo:hi]
+                hashes, bounds = word_hashes(part["text"].tolist())
+                sets = [shingle_hashes(hashes[a:b], words) for a, b in zip(bounds, bounds[1:])]
+                flat = np.concatenate(sets)
+                flat ^= flat >> np.uint64(32)
+                first = np.cumsum([0] + [len(s) for s in sets])[:-1]
+                bits = np.stack([mix(np.minimum.reduceat(flat * seed, first)) & np.uint64(1)
+                                 for seed in _SEEDS[SYMBOLS:]], axis=1).astype(np.uint8)
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(),
+                                    "bits": list(np.packbits(bits, axis=1).view(np.int64))})
+    return run
+
+
 def _confirm(words: int, similarity: float):
     percent = round(similarity * 100)
 
@@ -74,11 +94,11 @@ def _confirm(words: int, similarity: float):
         for batch in batches:
             good = np.zeros(len(batch), bool)
             for lo, hi in slices((batch["text_a"].str.len() + batch["text_b"].str.len()).tolist(), 4_000_000):
-                sets = []
-                for name in ("text_a", "text_b"):
-                    hashes, bounds = word_hashes(batch[name].iloc[lo:hi].tolist())
-                    sets.append([np.unique(shingle_hashes(hashes[a:b], words)) for a, b in zip(bounds, bounds[1:])])
-                for i, (x, y) in enumerate(zip(*sets)):
+                place, texts = pd.factorize(pd.concat([batch["text_a"].iloc[lo:hi], batch["text_b"].iloc[lo:hi]]))
+                hashes, bounds = word_hashes(texts.tolist())
+                sets = [np.unique(shingle_hashes(hashes[a:b], words)) for a, b in zip(bounds, bounds[1:])]
+                for i in range(hi - lo):
+                    x, y = sets[place[i]], sets[place[hi - lo + i]]
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     good[lo + i] = both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.loc[good, ["a", "b"]]
@@ -96,25 +116,29 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
 def _centres(members: DataFrame, turn: int) -> DataFrame:
     """For each document, one document of another component to compare it with.
 
-    Every key names one of its documents as centre. Of the centres that a
-    document meets, it takes the one it shares most keys with: one pair for
-    each document, however many documents share a key.
+    Every key names one of its documents as centre, at first the one whose
+    keys are the most common: in a group of edited copies that is the text the
+    others stem from. Of the centres that a document meets, it takes the one
+    it shares most keys with: one pair for each document, however many
+    documents share a key.
     """
-    rank = F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("rank"), F.col("doc_id").alias("b"),
-                    F.col("component").alias("other"))
+    order = F.xxhash64(F.lit(turn), "doc_id") if turn else -F.col("common")
+    rank = F.struct(order.alias("rank"), F.col("doc_id").alias("b"), F.col("component").alias("other"))
     centres = members.groupBy("key").agg(F.min(rank).alias("centre")).select("key", "centre.*")
     return (members.join(centres, "key").where("component != other").groupBy(F.col("doc_id").alias("a"), "b")
             .agg(F.count(F.lit(1)).alias("shared"), F.first("rank").alias("rank"))
             .groupBy("a").agg(F.max_by("b", F.struct("shared", "rank")).alias("b")))
 
 
-def _all_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
-    """Every pair that shares a key across components, unless the signatures are clearly too far apart."""
+def _all_pairs(members: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
+    """Every pair that shares a key across components, unless the long signatures are clearly too far apart."""
     side = members.join(marks, "doc_id")
-    left = side.select("key", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("symbols").alias("sa"))
-    right = side.select("key", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("symbols").alias("sb"))
-    apart = sum((F.col("sa")[i] != F.col("sb")[i]).cast("int") for i in range(SYMBOLS))
-    near = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (apart <= SYMBOLS * 11 // 20)
+    left = side.select("key", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("sa"))
+    right = side.select("key", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("sb"))
+    apart = sum(F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(LONG_BITS // 64))
+    share = (1 - similarity) / 2
+    farthest = LONG_BITS * share + SLACK * (LONG_BITS * share * (1 - share)) ** 0.5
+    near = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (apart <= farthest)
     return left.join(right, (left["key"] == right["key"]) & near).select("a", "b").distinct()
 
 
@@ -137,13 +161,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     classes = corpus.stored(linkable.groupBy("set_a", "set_b").agg(
         F.min(F.struct("doc_id", "symbols")).alias("least")).select("set_a", "set_b", "least.*"), "classes")
     keys = classes.select("doc_id", F.explode(_keys()).alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = corpus.stored(keys.join(shared, "key"), "members")
-    some = members.select("doc_id").distinct()
-    texts = corpus.stored(corpus.texts(docs).join(some, "doc_id"), "candidates")
+    some = members.groupBy("doc_id").agg(F.sum("n").alias("common"))
+    members = corpus.stored(members.select("key", "doc_id").join(some, "doc_id"), "members")
+    texts = corpus.stored(corpus.texts(docs).join(some.select("doc_id"), "doc_id"), "candidates")
 
     links = labels = None
-    found, turn = 1, 0
+    found, turn = float("inf"), 0
     while True:
         state = members.withColumn("component", F.col("doc_id")) if labels is None else members.join(
             labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -155,8 +180,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         rows, pairs = state.agg(F.count(F.lit(1)), F.sum((F.col("rows") - F.col("inner") / F.col("rows")) / 2)).first()
         if not rows:
             break
-        last = pairs <= 4 * rows or not found
-        pair = _all_pairs(state, classes.select("doc_id", "symbols")) if last else _centres(state, turn)
+        import time; print("TURN", turn, rows, pairs, found, time.time(), flush=True)
+        last = pairs <= 20 * rows or found < rows // 50
+        if last:
+            marked = texts.mapInPandas(_long_signatures(words), "doc_id long, bits array<long>")
+        pair = _all_pairs(state, marked, similarity) if last else _centres(state, turn)
         new = corpus.stored(_confirmed(pair, texts, words, similarity), "confirmed")
         found = new.count()
         if found:
