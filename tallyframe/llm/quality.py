@@ -94,7 +94,8 @@ def _fit(x: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 150
     texts that the model then takes for good are relabelled. A long text is
     learned from as several chains of ``CHAIN_LINES`` lines.
     """
-    chains = [[CHAIN_LINES] * (n // CHAIN_LINES) + [n % CHAIN_LINES] * (n % CHAIN_LINES > 0) for n in counts]
+    chains = [[CHAIN_LINES] * (n // CHAIN_LINES) + [n % CHAIN_LINES] * (n % CHAIN_LINES > 0)
+              for n in counts.tolist()]
     labels, counts = np.repeat(labels, [len(c) for c in chains]), np.concatenate(chains)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     mean[-1], spread[-1] = 0, 1
