@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numbers import nan_to_null
+from tallyframe.functions.numbers import WHOLE_FROM, nan_to_null
 
 
 def min_ignoring_nan(c: Column) -> Column:
@@ -41,9 +41,18 @@ def exact_sum(c: Column) -> tuple[Column, Column]:
     """Sum carried in decimal so that the result does not depend on row order.
 
     Returns (sum, has_nan): the decimal sum of the non-NaN values (null when
-    there are none, and null as well when any value is NaN) and whether any
-    value was NaN.
+    there are none, and null as well when any value is NaN), rounded half-even
+    to six decimals, and whether any value was NaN. Large amounts are summed
+    apart from the others, so that both keep all their digits; a sum of more
+    than 32 digits before the point raises an error.
     """
     has_nan = F.max(F.isnan(c.cast("double")).cast("int")) == 1
-    dec = F.sum(F.when(~F.isnan(c.cast("double")), c.cast("double").try_cast("decimal(38,18)")))
+    number = nan_to_null(c.cast("double"))
+    small = F.sum(F.when(F.abs(number) < WHOLE_FROM, number.try_cast("decimal(38,18)")))
+    large = F.sum(F.when(F.abs(number) >= WHOLE_FROM, F.coalesce(number.try_cast("decimal(32,0)"), F.raise_error(
+        F.concat(F.lit("amount too large: "), number.cast("string"))))))
+    zero = F.lit(0).cast("decimal(38,6)")
+    dec = F.when(small.isNotNull() | large.isNotNull(), (
+        F.coalesce(large.cast("decimal(38,6)"), zero) + F.coalesce(F.bround(small, 6).cast("decimal(38,6)"), zero)
+    ).cast("decimal(38,6)"))
     return F.when(has_nan, F.lit(None)).otherwise(dec), has_nan

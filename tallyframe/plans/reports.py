@@ -65,7 +65,7 @@ def summary_parts(customers: DataFrame, purchases: DataFrame, min_items_cap: int
         F.count(F.lit(1)).alias("_n"), *totals, F.min("trans_num_items").alias("_min_items"))
     joined = full_outer_with_defaults(latest.select("id", "name", "salary"), per_buyer, "id", "cust_id",
                                       {"name": "", "_n": 0, "total_is_nan": False})
-    zero = F.lit(0).cast("decimal(38,18)") if exact_totals else F.lit(0.0)
+    zero = F.lit(0).cast("decimal(38,6)") if exact_totals else F.lit(0.0)
     return joined.select(
         "id", "name",
         F.coalesce(F.col("salary").cast("double"), F.lit(0.0)).alias("salary"),

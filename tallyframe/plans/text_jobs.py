@@ -51,17 +51,29 @@ def ingest_lines(spark: SparkSession, raw_lines: DataFrame, layout, out_dir: str
     seen = counts.get
     report = {"read": seen["read"], "valid": seen["valid"], "rejected": seen["rejected"],
               "table": f"{parsed_path}/status=accepted", "quarantine": f"{parsed_path}/status=rejected"}
-    spark.range(1).select(F.lit(json.dumps(report)).alias("value")).write.text(f"{out_dir}/report")
+    spark.range(1).select(F.lit(json.dumps(report)).alias("value")).write.mode("append").text(f"{out_dir}/report")
     return report
 
 
+def _parsed(spark: SparkSession, report: dict, layout) -> DataFrame:
+    """All parsed lines; the schema is declared, as a table without rows has no file to tell it."""
+    fields = "".join(f"{name} {'string' if kind == 'text' else kind}, " for name, kind in layout)
+    schema = f"file string, line_no bigint, {fields}line string, reason string, status string"
+    return spark.read.schema(schema).parquet(report["table"].rsplit("/", 1)[0])
+
+
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Create a job's output folder, or fail before anything is written if it exists."""
+    spark.range(0).select(F.lit("").alias("value")).write.mode("errorifexists").text(path)
+
+
 def accepted_rows(spark: SparkSession, report: dict, layout) -> DataFrame:
-    parsed = spark.read.parquet(report["table"].rsplit("/", 1)[0])
+    parsed = _parsed(spark, report, layout)
     return parsed.where(F.col("status") == "accepted").select("file", "line_no", *[n for n, _ in layout])
 
 
 def quarantined_rows(spark: SparkSession, report: dict) -> DataFrame:
-    parsed = spark.read.parquet(report["quarantine"].rsplit("/", 1)[0])
+    parsed = _parsed(spark, report, [])
     return parsed.where(F.col("status") == "rejected").select("file", "line_no", "line", "reason")
 
 
@@ -132,6 +144,7 @@ def _stage_one_amounts(spark: SparkSession, path: str, fields: list[tuple[str, s
 
 def customer_summary_job(spark: SparkSession, customer_lines: DataFrame, purchase_lines: DataFrame,
                          out_dir: str) -> DataFrame:
+    claim_folder(spark, out_dir)
     customers = _typed(ingested_table(spark, customer_lines, L.CUSTOMER_LAYOUT, f"{out_dir}/customers"),
                        L.CUSTOMER_LAYOUT)
     purchases = _typed(ingested_table(spark, purchase_lines, L.PURCHASE_LAYOUT, f"{out_dir}/purchases"),
@@ -142,6 +155,7 @@ def customer_summary_job(spark: SparkSession, customer_lines: DataFrame, purchas
 
 def country_stats_job(spark: SparkSession, customer_lines: DataFrame, purchase_lines: DataFrame,
                       out_dir: str) -> DataFrame:
+    claim_folder(spark, out_dir)
     customers = _typed(ingested_table(spark, customer_lines, L.CUSTOMER_LAYOUT, f"{out_dir}/customers"),
                        L.CUSTOMER_LAYOUT)
     purchases = _typed(ingested_table(spark, purchase_lines, L.PURCHASE_LAYOUT, f"{out_dir}/purchases"),
@@ -161,6 +175,7 @@ def country_stats_job(spark: SparkSession, customer_lines: DataFrame, purchase_l
 
 def age_gender_customer_stats_job(spark: SparkSession, customer_lines: DataFrame,
                                   purchase_lines: DataFrame, out_dir: str) -> DataFrame:
+    claim_folder(spark, out_dir)
     customers = _typed(ingested_table(spark, customer_lines, L.CUSTOMER_LAYOUT, f"{out_dir}/customers"),
                        L.CUSTOMER_LAYOUT)
     purchases = _typed(ingested_table(spark, purchase_lines, L.PURCHASE_LAYOUT, f"{out_dir}/purchases"),

@@ -38,11 +38,11 @@ def to_lines(df: DataFrame, fields: Sequence[tuple[str, str]], sep: str = ",") -
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a one-column ``line`` DataFrame as text; fails if ``path`` exists."""
-    lines.write.mode("errorifexists").text(path)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 CUSTOMER_TEXT_FIELDS = [("id", "int"), ("name", "text"), ("age", "int"), ("gender", "text"),
