@@ -180,7 +180,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         rows, pairs = state.agg(F.count(F.lit(1)), F.sum((F.col("rows") - F.col("inner") / F.col("rows")) / 2)).first()
         if not rows:
             break
-        import time; print("TURN", turn, rows, pairs, found, time.time(), flush=True)
         last = pairs <= 20 * rows or found < rows // 50
         if last:
             marked = texts.mapInPandas(_long_signatures(words), "doc_id long, bits array<long>")
