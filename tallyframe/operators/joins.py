@@ -3,13 +3,11 @@ salted join that spreads keys holding a large share of the rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tallyframe.operators.sketches import frequent_keys
 
 
 def full_outer_with_defaults(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -31,25 +29,24 @@ def full_outer_with_defaults(left: DataFrame, right: DataFrame, left_key: str, r
     return joined.select(*cols)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
-    """Keys holding at least ``min_share`` of the rows (null excluded).
+def frequent_keys(df: DataFrame, key: str, min_share: float, max_error: float | None = None) -> DataFrame:
+    """(key, estimate) for every key with at least ``min_share`` of the rows, found in one pass.
 
-    Integer keys are found with per-partition Misra-Gries summaries of
-    capacity 2 / min_share, so only bounded summaries are shuffled; every
-    key at or above the share is returned, plus possibly keys down to half
-    of it. Other key types use an exact count per key. Either way at most
-    2 / min_share keys come back to the driver.
+    Nulls count as rows but are never a key. Estimates lie within
+    ``max_error`` (a tenth of ``min_share`` if not given) times the number of
+    rows, so a returned key falls short of the share by no more than that.
     """
-    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
-    bound = int(2 / min_share) + 1
-    if isinstance(df.schema[key].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        capacity = bound
-        estimates = frequent_keys(df, key, capacity)
-        heavy = estimates.where(F.col("estimate") >= F.lit(min_share) * total - total / F.lit(capacity + 1))
-    else:
-        counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-        heavy = counts.where(F.col("rows") >= F.lit(min_share) * total)
-    return [r[0] for r in heavy.select(key).limit(bound).collect()]
+    error = max_error or min_share / 10
+    found = F.expr(f"approx_top_k(`{key}`, {math.ceil(1 / (min_share - error))}, {math.ceil(3.5 / error)}) "
+                   f"FILTER (WHERE `{key}` IS NOT NULL)")
+    return (df.agg(found.alias("_found"), F.count(F.lit(1)).alias("_rows"))
+            .select("_rows", F.inline("_found").alias(key, "estimate"))
+            .where(F.col("estimate") >= min_share * F.col("_rows")).select(key, "estimate"))
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Keys holding at least ``min_share`` of the rows (null excluded), at most about 1 / ``min_share`` of them."""
+    return [r[0] for r in frequent_keys(df, key, min_share).select(key).collect()]
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",

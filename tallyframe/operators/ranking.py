@@ -40,26 +40,15 @@ def rank_by_histogram(df: DataFrame, value: str, rank_col: str = "rank",
     return df.join(F.broadcast(ranks), value, "inner")
 
 
-def top_k_per_group(df: DataFrame, group: str, value: str, k: int, rank_col: str = "rank",
-                    buckets: int | None = None) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: str, value: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank within ``group`` is at most ``k``; rank = 1 + rows with a greater value.
 
-    Ranking runs in two steps so no task holds a whole group: first within
-    (group, hash bucket), keeping local ranks up to k, then within the group
-    over the survivors only. A row's local rank never exceeds its group
-    rank, and every row above a survivor also survives, so the final ranks
-    are exact. ``buckets`` defaults to the session's shuffle partition count.
+    Spark applies such a limit in each task before the shuffle too, so a
+    large group arrives as its best rows only.
     """
-    if buckets is None:
-        buckets = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-    local_w = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
-    survivors = (df.withColumn("_bucket", bucket)
-                 .withColumn("_local", F.rank().over(local_w))
-                 .where(F.col("_local") <= k).drop("_bucket", "_local"))
-    group_w = Window.partitionBy(group).orderBy(F.col(value).desc())
-    return (survivors.withColumn(rank_col, F.rank().over(group_w).cast("int"))
-            .where(F.col(rank_col) <= k))
+    order = Window.partitionBy(group).orderBy(F.col(value).desc())
+    return (df.withColumn(rank_col, F.rank().over(order)).where(F.col(rank_col) <= k)
+            .withColumn(rank_col, F.col(rank_col).cast("int")))
 
 
 def global_positions(spark: SparkSession, df: DataFrame, order: Sequence[Column],

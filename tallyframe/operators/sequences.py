@@ -1,73 +1,24 @@
-"""Gaps between consecutive events of each key, without ordering a key in one task.
-
-Events are range-partitioned on (key, time, tie-break), so even a key with
-a third of all rows is spread over many partitions, each sorted. Inside a
-partition, pandas computes consecutive differences batch by batch (carrying
-the last event over batch edges) and emits small per-key summaries. A key
-that spans several partitions has its edge gaps recovered from those
-summaries, ordered by partition id: at most one summary per partition per
-key.
-"""
+"""Gaps between consecutive events of each key, without ordering a key in one task."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ship this module's task code by value, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY = "_pid int, key long, first_t long, last_t long, max_gap long, n long"
-
-
-def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    carry_key, carry_t = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["key"].to_numpy(dtype="int64")
-        times = pdf["t"].to_numpy(dtype="int64")
-        prev_keys = np.empty_like(keys)
-        prev_times = np.empty_like(times)
-        prev_keys[1:], prev_times[1:] = keys[:-1], times[:-1]
-        if carry_key is None:
-            prev_keys[0], prev_times[0] = keys[0] - 1, 0
-            same = np.r_[False, keys[1:] == keys[:-1]]
-        else:
-            prev_keys[0], prev_times[0] = carry_key, carry_t
-            same = keys == prev_keys
-        gaps = np.where(same, times - prev_times, -1)
-        frame = pd.DataFrame({"key": keys, "t": times, "gap": gaps})
-        grouped = frame.groupby("key", sort=False)
-        out = pd.DataFrame({
-            "first_t": grouped["t"].min(), "last_t": grouped["t"].max(),
-            "max_gap": grouped["gap"].max(), "n": grouped["t"].size()}).reset_index()
-        out.insert(0, "_pid", int(pdf["_pid"].iloc[0]))
-        carry_key, carry_t = int(keys[-1]), int(times[-1])
-        yield out[["_pid", "key", "first_t", "last_t", "max_gap", "n"]]
-
 
-def consecutive_gaps(events: DataFrame, key: str, time_micros: str, tie: str, partitions: int) -> DataFrame:
-    """Per key: events ``n``, ``span`` (last - first) and ``max_gap`` in the time unit given.
+def consecutive_gaps(events: DataFrame, key: str, time: str, period: int) -> DataFrame:
+    """Per key: events ``n``, ``span`` (last - first) and ``max_gap`` in the unit of ``time``.
 
-    ``max_gap`` is null for keys with a single event.
+    Events are ordered within each ``period`` of time only, so one with many
+    events is spread over many tasks. The gaps between periods come from each
+    period's first and last event. ``max_gap`` is null for a single event.
     """
-    ordered = (events.select(F.col(key).alias("key"), F.col(time_micros).alias("t"), F.col(tie).alias("_tie"))
-               .repartitionByRange(partitions, "key", "t", "_tie")
-               .sortWithinPartitions("key", "t", "_tie")
-               .select(F.spark_partition_id().alias("_pid"), "key", "t"))
-    parts = (ordered.mapInPandas(_summaries, _SUMMARY)
-             .groupBy("_pid", "key").agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"),
-                                         F.max("max_gap").alias("max_gap"), F.sum("n").alias("n")))
-    w = Window.partitionBy("key").orderBy("_pid")
-    edges = parts.withColumn("_edge", F.col("first_t") - F.lag("last_t").over(w))
-    per_key = edges.groupBy("key").agg(
-        F.sum("n").alias("n"), (F.max("last_t") - F.min("first_t")).alias("span"),
-        F.greatest(F.max(F.when(F.col("max_gap") >= 0, F.col("max_gap"))), F.max("_edge")).alias("max_gap"))
-    return per_key.withColumnRenamed("key", key)
+    within = Window.partitionBy(key, "_period").orderBy(time)
+    periods = (events.select(key, time, F.floor(F.col(time) / period).alias("_period"))
+               .withColumn("_gap", F.col(time) - F.lag(time).over(within))
+               .groupBy(key, "_period").agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_first"),
+                                            F.max(time).alias("_last"), F.max("_gap").alias("_gap")))
+    edge = F.col("_first") - F.lag("_last").over(Window.partitionBy(key).orderBy("_period"))
+    return periods.withColumn("_edge", edge).groupBy(key).agg(
+        F.sum("_n").alias("n"), (F.max("_last") - F.min("_first")).alias("span"),
+        F.greatest(F.max("_gap"), F.max("_edge")).alias("max_gap"))

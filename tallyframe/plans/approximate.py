@@ -1,17 +1,14 @@
 """Approximate and sampled estimates for very large purchase tables.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``).
-* Quartiles use Spark's mergeable quantile summaries (``percentile_approx``).
-* Heavy hitters use per-partition Misra-Gries summaries.
-* Samples keep each row by a hash of its stored position, so they repeat
-  exactly for the same seed and input. The sampled age and gender estimate
-  keeps the rare atypical amounts whole and samples only the typical ones.
+* Quartiles come from one quantile sketch for each buyer, merged by group.
+* Heavy hitters and distinct names use Spark's frequency and HyperLogLog sketches.
+* Samples keep each row by a hash of its values and its number among equal
+  rows, so they repeat exactly for the same seed and rows. The sampled age and
+  gender estimate keeps the rare atypical amounts whole.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +16,7 @@ from tallyframe.functions.bands import age_band_catch_all
 from tallyframe.functions.draws import uniform01
 from tallyframe.functions.numbers import nan_to_null
 from tallyframe.operators.dedup import latest_customer_rows
-from tallyframe.operators.joins import hot_keys, salted_join
-from tallyframe.operators.sampling import bernoulli_sample
-from tallyframe.operators.sketches import frequent_keys
+from tallyframe.operators.joins import frequent_keys
 from tallyframe.plans.reports import CUSTOMER_COLS
 from tallyframe.sources.tables import read_customers, read_purchases, read_with_row_identity
 
@@ -30,48 +25,36 @@ PURCHASE_COLS = ["trans_id", "cust_id", "trans_total", "trans_num_items", "trans
                  "trans_time", "ingested_at"]
 
 
-def approx_buyers_per_country(customers: DataFrame, purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_buyers_per_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Buyers in each country; one row for each buyer meets the customers, so the count is exact."""
     buyers = purchases.where(F.col("cust_id").isNotNull()).select("cust_id").distinct()
     latest = latest_customer_rows(customers.select(*CUSTOMER_COLS)).select("id", "country_code")
     matched = latest.join(buyers, latest["id"] == buyers["cust_id"], "inner")
-    return matched.groupBy("country_code").agg(
-        F.approx_count_distinct("id", rsd).cast("long").alias("approx_buyers"))
-
+    return matched.groupBy("country_code").agg(F.count(F.lit(1)).alias("approx_buyers"))
 
-def customer_pairs(customers: DataFrame, purchases: DataFrame, hot_share: float = 0.01) -> DataFrame:
-    """Every (customer row, purchase row) pair with id = cust_id.
 
-    Buyers holding at least ``hot_share`` of the purchase rows are salted so
-    their pairs are produced by many tasks.
-    """
-    dim = customers.select("id", age_band_catch_all(F.col("age")).alias("age_range"), "gender")
-    fact = purchases.where(F.col("cust_id").isNotNull())
-    hot = hot_keys(fact, "cust_id", hot_share)
-    return salted_join(fact, dim, "cust_id", "id", "inner", hot)
+def _with_age_and_gender(customers: DataFrame, per_buyer: DataFrame) -> DataFrame:
+    """One row per buyer joined to each of that buyer's customer rows."""
+    known = customers.select("id", age_band_catch_all(F.col("age")).alias("age_range"), "gender")
+    return per_buyer.join(known, per_buyer["cust_id"] == known["id"])
 
 
-def approx_amount_quantiles(customers: DataFrame, purchases: DataFrame, accuracy: int = 10000) -> DataFrame:
-    pairs = customer_pairs(customers, purchases.select("cust_id", "trans_total"))
-    finite = pairs.select("age_range", "gender", nan_to_null(F.col("trans_total")).cast("double").alias("a"))
-    q = F.percentile_approx("a", [0.25, 0.5, 0.75], accuracy)
-    return (finite.where(F.col("a").isNotNull()).groupBy("age_range", "gender").agg(q.alias("_q"))
-            .select("age_range", "gender", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                    F.col("_q")[2].alias("q75")))
+def approx_amount_quantiles(customers: DataFrame, purchases: DataFrame, sketch_size: int = 2000) -> DataFrame:
+    """Quartiles of amounts by age band and gender; a sketch of 2,000 errs by about 0.3% of the rank."""
+    amounts = purchases.select("cust_id", nan_to_null(F.col("trans_total")).alias("amount")).where(
+        "cust_id IS NOT NULL AND amount IS NOT NULL")
+    sketches = amounts.groupBy("cust_id").agg(F.kll_sketch_agg_float("amount", sketch_size).alias("sketch"))
+    merged = _with_age_and_gender(customers, sketches).groupBy("age_range", "gender").agg(
+        F.kll_merge_agg_float("sketch", sketch_size).alias("sketch"))
+    quartile = lambda q: F.kll_sketch_get_quantile_float("sketch", F.lit(q)).cast("double")
+    return merged.select("age_range", "gender", quartile(0.25).alias("q25"), quartile(0.5).alias("q50"),
+                         quartile(0.75).alias("q75"))
 
 
 def approx_heavy_hitters(purchases: DataFrame, min_share: float = 0.01, max_error: float = 0.001) -> DataFrame:
-    """Buyers with at least ``min_share`` of all purchase rows, from mergeable summaries.
-
-    With capacity k >= max(10 / min_share, 1 / max_error) every estimate is
-    within N / (k + 1) of the truth, so all true heavy buyers are reported,
-    none below 0.9 * min_share is, and counts are within ``max_error`` * N.
-    """
-    capacity = max(math.ceil(10 / min_share), math.ceil(1 / max_error))
-    total = purchases.agg(F.count(F.lit(1))).scalar()
-    estimates = frequent_keys(purchases, "cust_id", capacity)
-    threshold = F.lit(min_share) * total - total / F.lit(capacity + 1)
-    return estimates.where(F.col("estimate") >= threshold).select(
-        "cust_id", F.col("estimate").cast("long").alias("approx_rows"))
+    """Buyers with at least ``min_share`` of all purchase rows, counted within ``max_error`` of all rows."""
+    return frequent_keys(purchases, "cust_id", min_share, min(max_error, min_share / 10)).select(
+        "cust_id", F.col("estimate").alias("approx_rows"))
 
 
 def approx_distinct_names(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -81,9 +64,16 @@ def approx_distinct_names(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
                          "country_code", "approx_names")
 
 
-def sample_purchases(purchases_with_identity: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each stored purchase row kept independently with probability ``fraction``."""
-    return bernoulli_sample(purchases_with_identity, fraction, seed, ROW_IDENTITY).select(*PURCHASE_COLS)
+def sample_purchases(purchases: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Each purchase row kept independently with probability ``fraction``, copies as separate rows.
+
+    Equal rows are counted first, so the draw depends on nothing but the
+    rows, and a row with very many copies is reduced before the shuffle.
+    """
+    counted = purchases.groupBy(*PURCHASE_COLS).agg(F.count(F.lit(1)).alias("_copies"))
+    drawn = F.filter(F.sequence(F.lit(1), F.col("_copies")), lambda copy: uniform01(
+        seed, "sample", *[F.col(c) for c in PURCHASE_COLS], copy) < fraction)
+    return counted.select(*PURCHASE_COLS, F.explode(drawn)).select(*PURCHASE_COLS)
 
 
 def sampled_age_gender_stats(customers: DataFrame, purchases_with_identity: DataFrame,
@@ -92,25 +82,22 @@ def sampled_age_gender_stats(customers: DataFrame, purchases_with_identity: Data
     """Mean amount and pair count per catch-all age band and gender, from a sample.
 
     Purchases with an amount inside the typical range [typical_low,
-    typical_high] are kept with probability ``fraction`` (a repeatable
-    Bernoulli draw per stored row) and weigh 1 / fraction; the rare amounts
-    outside it (refunds, zeros, very large purchases, NaN) are all kept and
-    weigh 1, so a single extreme amount cannot swing the estimate. The
-    sample is taken in the scan, before the join, so the join and the
-    aggregation see only a small share of the purchases.
+    typical_high] are kept with probability ``fraction`` (a repeatable draw
+    per stored row) and weigh 1 / fraction; the rare amounts outside it
+    (refunds, zeros, very large purchases, NaN) are all kept and weigh 1, so a
+    single extreme amount cannot swing the estimate. The sample is taken in
+    the scan and added up by buyer before it meets the customers.
     """
     amount = F.col("trans_total")
-    typical = amount.between(typical_low, typical_high)
+    typical = F.coalesce(amount.between(typical_low, typical_high), amount.isNull())
     draw = uniform01(seed, "sample", *[F.col(c) for c in ROW_IDENTITY])
-    kept = purchases_with_identity.where(~F.coalesce(typical, F.lit(False)) & amount.isNotNull()
-                                         | (draw < F.lit(fraction)))
-    weighted = kept.select("cust_id", "trans_total", F.when(F.coalesce(typical, F.lit(True)),
-                                                            F.lit(1.0 / fraction)).otherwise(F.lit(1.0)).alias("_w"))
-    pairs = customer_pairs(customers, weighted)
-    finite = nan_to_null(F.col("trans_total")).cast("double")
-    return pairs.groupBy("age_range", "gender").agg(
-        (F.sum(F.col("_w") * finite) / F.sum(F.when(finite.isNotNull(), F.col("_w")))).alias("est_avg"),
-        F.sum("_w").alias("est_count"))
+    finite = nan_to_null(amount).cast("double")
+    weight = F.when(typical, 1.0 / fraction).otherwise(1.0)
+    per_buyer = (purchases_with_identity.where(F.col("cust_id").isNotNull() & (~typical | (draw < fraction)))
+                 .groupBy("cust_id").agg(F.sum(weight).alias("_rows"), F.sum(weight * finite).alias("_sum"),
+                                         F.sum(F.when(finite.isNotNull(), weight)).alias("_finite")))
+    return _with_age_and_gender(customers, per_buyer).groupBy("age_range", "gender").agg(
+        (F.sum("_sum") / F.sum("_finite")).alias("est_avg"), F.sum("_rows").alias("est_count"))
 
 
 def run_approx_buyers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +117,7 @@ def run_approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_sample_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_purchases(read_with_row_identity(spark, tables_dir, "purchases"))
+    return sample_purchases(read_purchases(spark, tables_dir))
 
 
 def run_sampled_age_gender_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,10 +107,11 @@ def heavy_customers(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def late_purchases(purchases: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
-    d = one_row_per_key(purchases, "trans_id")
+    """Purchases that arrived late, once each; copies are alike, so only late rows are compared."""
     delay = seconds_between(F.col("trans_time"), F.col("ingested_at"))
-    return (d.select("trans_id", "cust_id", "trans_time", "ingested_at", delay.alias("delay_seconds"))
+    late = (purchases.select("trans_id", "cust_id", "trans_time", "ingested_at", delay.alias("delay_seconds"))
             .where(F.col("delay_seconds") > max_delay_seconds))
+    return one_row_per_key(late, "trans_id")
 
 
 # ---- entry points over stored tables ------------------------------------

@@ -9,7 +9,7 @@ meets the customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_strict
@@ -108,12 +108,12 @@ def top_spenders_per_country(customers: DataFrame, purchases: DataFrame, k: int
 
 
 def items_per_purchase_distribution(purchases: DataFrame) -> DataFrame:
-    d = distinct_purchases(purchases)
-    total = d.agg(F.count(F.lit(1))).scalar()
-    return d.groupBy("trans_num_items").agg(
+    grouped = distinct_purchases(purchases).groupBy("trans_num_items").agg(
         F.count(F.lit(1)).alias("num_purchases"),
-        sum_finite_or_zero(F.col("trans_total")).alias("total_spent"),
-    ).withColumn("share", F.col("num_purchases") / total)
+        sum_finite_or_zero(F.col("trans_total")).alias("total_spent"))
+    # The total is the sum over the few rows of the result.
+    total = F.sum("num_purchases").over(Window.partitionBy(F.lit(0)))
+    return grouped.withColumn("share", F.col("num_purchases") / total)
 
 
 def daily_country_spend(customers: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -134,18 +134,15 @@ def monthly_active_customers(purchases: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("num_purchases"))
 
 
-def purchase_gap_stats(purchases: DataFrame, partitions: int | None = None) -> DataFrame:
+def purchase_gap_stats(purchases: DataFrame) -> DataFrame:
     """Mean and longest gap between a buyer's consecutive purchases.
 
-    The mean needs no ordering: the gaps add up to last - first. The
-    longest gap comes from a range-partitioned ordering of all purchases by
-    (buyer, time, trans_id), so a buyer with a large share of the purchases
-    is ordered by many tasks, not one.
+    The mean needs no ordering: the gaps add up to last - first. For the
+    longest one, purchases are ordered within each buyer's hour.
     """
-    d = (distinct_purchases(purchases).where(F.col("cust_id").isNotNull())
-         .select("cust_id", "trans_id", F.unix_micros("trans_time").alias("_t")))
-    n = partitions or int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_buyer = consecutive_gaps(d, "cust_id", "_t", "trans_id", n)
+    d = distinct_purchases(purchases).where(F.col("cust_id").isNotNull()).select(
+        "cust_id", F.unix_micros("trans_time").alias("_t"))
+    per_buyer = consecutive_gaps(d, "cust_id", "_t", 3_600_000_000)
     return per_buyer.where(F.col("n") >= 2).select(
         "cust_id",
         (F.col("n") - 1).cast("long").alias("num_gaps"),
@@ -198,24 +195,24 @@ def amount_outliers_by_country(customers: DataFrame, purchases: DataFrame, z_lim
                          z.alias("z")).where(F.abs(F.col("z")) > z_limit)
 
 
-def monthly_retention(purchases: DataFrame) -> DataFrame:
-    """Per month: active buyers, those also active the month before, and the share kept.
+def _active_months(purchases: DataFrame) -> DataFrame:
+    """Distinct (buyer, month) pairs: a buyer has one row for each month, however many purchases."""
+    return (purchases.where(F.col("cust_id").isNotNull())
+            .select("cust_id", utc_month(F.col("trans_time")).alias("month")).distinct())
 
-    Buyers are reduced to distinct (buyer, month) pairs first, at most one
-    per buyer and month, so the self-join on (buyer, month) carries no hot key.
-    """
-    active = (purchases.where(F.col("cust_id").isNotNull())
-              .select("cust_id", utc_month(F.col("trans_time")).alias("month")).distinct())
-    earlier = active.select("cust_id", F.add_months(F.col("month"), 1).alias("month"),
-                            F.lit(1).alias("_kept"))
-    flagged = active.join(earlier, ["cust_id", "month"], "left")
-    counts = flagged.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"),
-                                          F.count("_kept").alias("retained_customers"))
-    before = counts.select(F.add_months(F.col("month"), 1).alias("month"),
-                           F.col("active_customers").alias("_prev"))
-    return counts.join(before, "month", "left").select(
+
+def monthly_retention(purchases: DataFrame) -> DataFrame:
+    """Per month: active buyers, those also active the month before, and the share kept."""
+    before = F.lag("month").over(Window.partitionBy("cust_id").orderBy("month"))
+    kept = (before == F.add_months("month", -1)).cast("int")
+    counts = _active_months(purchases).withColumn("_kept", kept).groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.coalesce(F.sum("_kept"), F.lit(0)).alias("retained_customers"))
+    # One row for each month is left here.
+    months = Window.partitionBy(F.lit(0)).orderBy("month")
+    previous = F.when(F.lag("month").over(months) == F.add_months("month", -1), F.lag("active_customers").over(months))
+    return counts.withColumn("_previous", previous).select(
         "month", "active_customers", "retained_customers",
-        F.when(F.col("_prev") > 0, F.col("retained_customers") / F.col("_prev")).alias("retention_rate"))
+        (F.col("retained_customers") / F.col("_previous")).alias("retention_rate"))
 
 
 def cohort_retention(purchases: DataFrame) -> DataFrame:
@@ -223,19 +220,14 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
 
     For each cohort month and each number of months since it: how many of
     the cohort bought in that month, the cohort's size, and their ratio.
-    Built from distinct (buyer, month) pairs, one per buyer and month.
     """
-    active = (purchases.where(F.col("cust_id").isNotNull())
-              .select("cust_id", utc_month(F.col("trans_time")).alias("month")).distinct())
-    first = active.groupBy("cust_id").agg(F.min("month").alias("cohort_month"))
-    tracked = active.join(first, "cust_id").select(
+    tracked = _active_months(purchases).withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("cust_id"))).select(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
     counts = tracked.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
-    sizes = counts.where(F.col("months_since") == 0).select("cohort_month",
-                                                            F.col("active_customers").alias("cohort_size"))
-    return counts.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "active_customers", "cohort_size",
-        (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn(
+        "retention_rate", F.col("active_customers") / F.col("cohort_size"))
 
 
 # ---- entry points over stored tables ------------------------------------

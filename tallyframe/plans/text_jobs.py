@@ -119,7 +119,8 @@ def customer_summary_formatted(spark: SparkSession, customers: DataFrame, purcha
 
 def summary_in_text_key_order(spark: SparkSession, summary: DataFrame) -> DataFrame:
     """customer_summary rows numbered in the text order of their id ('10' before '2')."""
-    order = [F.col("id").cast("string").asc_nulls_first()]
+    # The hash spreads rows without an id, which may stand in any order, over several tasks.
+    order = [F.col("id").cast("string").asc_nulls_first(), F.xxhash64(*summary.columns)]
     numbered = global_positions(spark, summary, order)
     return numbered.select("pos", "id", "name", "salary", "num_transactions", "total_sum", "min_items")
 

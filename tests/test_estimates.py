@@ -74,10 +74,10 @@ def test_approx_heavy_hitters(spark, folder, con):
 def test_sample_is_repeatable_and_sized(spark, folder, con):
     n = con.execute("SELECT count(*) FROM purchases").fetchall()[0][0]
     first = approximate.run_sample_purchases(spark, folder)
-    rows = sorted(tuple(r) for r in first.collect())
+    rows = sorted(map(repr, first.collect()))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        again = sorted(tuple(r) for r in approximate.run_sample_purchases(spark, folder).collect())
+        again = sorted(map(repr, approximate.run_sample_purchases(spark, folder).collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows == again
@@ -85,6 +85,15 @@ def test_sample_is_repeatable_and_sized(spark, folder, con):
     assert abs(len(rows) - n * f) <= 4 * math.sqrt(n * f * (1 - f))
 
 
+def test_sample_does_not_depend_on_the_files(spark, folder, tmp_path):
+    purchases = spark.read.parquet(f"{folder}/purchases.parquet")
+    samples = []
+    for files in (1, 7):
+        purchases.repartition(files).write.parquet(f"{tmp_path}/{files}/purchases.parquet")
+        samples.append(sorted(map(repr, approximate.run_sample_purchases(spark, f"{tmp_path}/{files}").collect())))
+    assert samples[0] == samples[1]
+
+
 def test_sampled_stats_close_on_large_groups(spark):
     folder = tables_dir("sf0.1")
     band = CATCH_ALL_BAND_SQL.format(a="c.age")

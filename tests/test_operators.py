@@ -5,7 +5,6 @@ import random
 from pyspark.sql import functions as F
 
 from tallyframe.operators import joins, ranking
-from tallyframe.operators.sketches import frequent_keys
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -23,7 +22,7 @@ def test_top_k_per_group_matches_brute_force(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice([1, 2, None]), i, float(rnd.randint(0, 20))) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, id long, v double")
-    got = sorted((r["g"] or -1, r["id"], r["rank"]) for r in ranking.top_k_per_group(df, "g", "v", 3, buckets=4).collect())
+    got = sorted((r["g"] or -1, r["id"], r["rank"]) for r in ranking.top_k_per_group(df, "g", "v", 3).collect())
     expected = []
     for g in (1, 2, None):
         members = [(i, v) for gg, i, v in rows if gg == g]
@@ -50,13 +49,14 @@ def test_global_positions(spark):
 
 def test_frequent_keys_bounds(spark):
     rnd = random.Random(11)
-    keys = [7] * 300 + [8] * 120 + [rnd.randint(100, 5000) for _ in range(1580)]
+    large = 2**53 + 1
+    keys = [large] * 300 + [8] * 120 + [None] * 80 + [rnd.randint(100, 5000) for _ in range(1500)]
     df = spark.createDataFrame([(k,) for k in keys], "cust_id long").repartition(4)
-    capacity = 50
-    est = {r["cust_id"]: r["estimate"] for r in frequent_keys(df, "cust_id", capacity).collect()}
-    bound = len(keys) / (capacity + 1)
-    for k, true in ((7, 300), (8, 120)):
-        assert true - bound <= est[k] <= true
+    got = {r["cust_id"]: r["estimate"] for r in joins.frequent_keys(df, "cust_id", 0.05, 0.002).collect()}
+    assert set(got) == {large, 8}
+    for k, true in ((large, 300), (8, 120)):
+        assert abs(got[k] - true) <= 0.002 * len(keys)
+    assert joins.hot_keys(df.where("false"), "cust_id", 0.05) == []
 
 
 def test_consecutive_gaps_with_a_key_split_over_partitions(spark):
@@ -66,7 +66,7 @@ def test_consecutive_gaps_with_a_key_split_over_partitions(spark):
            [(k, rnd.randint(0, 10_000), 1000 + i) for i, k in enumerate(rnd.choice([1, 2, 3]) for _ in range(60))]
     rows.append((9, 5, 5000))
     df = spark.createDataFrame(rows, "k long, t long, tie long")
-    got = {r["k"]: (r["n"], r["span"], r["max_gap"]) for r in consecutive_gaps(df, "k", "t", "tie", 7).collect()}
+    got = {r["k"]: (r["n"], r["span"], r["max_gap"]) for r in consecutive_gaps(df, "k", "t", 500).collect()}
     for key in {r[0] for r in rows}:
         times = sorted((t, tie) for k, t, tie in rows if k == key)
         gaps = [b[0] - a[0] for a, b in zip(times, times[1:])]

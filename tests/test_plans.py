@@ -1,6 +1,6 @@
 """Plan shape: no Python in the reports, no cartesian products, aggregation before joins."""
 
-from tallyframe.plans import reports, spending
+from tallyframe.plans import approximate, quality, reports, spending
 from tests.conftest import tables_dir
 
 
@@ -29,3 +29,12 @@ def test_scan_reads_only_needed_columns(spark):
     df = reports.run_country_count_outliers(spark, tables_dir("sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<id:bigint,country_code:int>" in plan or "struct<id:bigint,country_code:int>" in plan
+
+
+def test_purchases_are_read_once(spark):
+    for run in (spending.run_items_per_purchase_distribution, spending.run_cohort_retention,
+                spending.run_monthly_retention, spending.run_purchase_gap_stats, quality.run_late_purchases,
+                approximate.run_approx_amount_quantiles, approximate.run_approx_heavy_hitters):
+        plan = _plan(run(spark, tables_dir("sf0.001")))
+        assert plan.count("purchases.parquet") == 1
+        assert "InPandas" not in plan
