@@ -31,6 +31,13 @@ def parse_decimal_float(text: Column) -> Column:
                   & (F.abs(value) < F.lit(float("inf"))), value)
 
 
+def parse_amount(text: Column) -> Column:
+    """Finite double from decimal text, or NaN where the text says so, else null."""
+    value = F.trim(text).try_cast("double")
+    return F.when(F.trim(text) == "NaN", F.lit(float("nan"))).when(
+        text.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def shortest_float_text(value: Column) -> Column:
     """Shortest decimal text that reads back to the same float, in plain notation.
 

@@ -230,6 +230,32 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
         "retention_rate", F.col("active_customers") / F.col("cohort_size"))
 
 
+def description_word_spend(purchases: DataFrame) -> DataFrame:
+    """What sells: for each word of the descriptions, the purchases and buyers that have it and what they spend.
+
+    Words are split at spaces and lower-cased, and count once a purchase.
+    Rows are added up by word and buyer first, so a common word is no hot key.
+    """
+    words = F.array_distinct(F.array_remove(F.split(F.lower("trans_desc"), " "), ""))
+    per_buyer = (distinct_purchases(purchases).select("cust_id", _finite().alias("_amount"), F.explode(words).alias("word"))
+                 .groupBy("word", "cust_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("_amount").alias("_sum")))
+    return per_buyer.groupBy("word").agg(
+        F.sum("_n").alias("num_purchases"), F.count("cust_id").alias("num_buyers"),
+        F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("total_spent"))
+
+
+def monthly_close_restatement(purchases: DataFrame, close_days: int = 0) -> DataFrame:
+    """Per month: purchases and spend known ``close_days`` after its end, and what arrived later."""
+    month = utc_month(F.col("trans_time"))
+    close = (F.unix_date(F.add_months(month, 1)) + close_days).cast("long") * F.lit(86_400_000_000)
+    later = F.unix_micros("ingested_at") >= close
+    spent = lambda when: F.coalesce(F.sum(F.when(when, _finite())), F.lit(0.0))
+    return (distinct_purchases(purchases).select(month.alias("month"), later.alias("_later"), "trans_total")
+            .groupBy("month").agg(
+                F.count_if(~F.col("_later")).alias("num_at_close"), spent(~F.col("_later")).alias("spent_at_close"),
+                F.count_if("_later").alias("num_later"), spent(F.col("_later")).alias("spent_later")))
+
+
 # ---- entry points over stored tables ------------------------------------
 
 def _both(spark, tables_dir):
@@ -288,6 +314,14 @@ def run_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_retention(read_purchases(spark, tables_dir))
 
 
+def run_description_word_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return description_word_spend(read_purchases(spark, tables_dir))
+
+
+def run_monthly_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_close_restatement(read_purchases(spark, tables_dir))
+
+
 # ---- the same reports stated in SQL (DuckDB dialect), used by the tests --
 
 
@@ -387,3 +421,18 @@ SELECT c.cohort_month, c.months_since, c.active_customers, s.active_customers AS
        CAST(c.active_customers AS DOUBLE) / s.active_customers AS retention_rate
 FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0
 """
+
+DESCRIPTION_WORD_SPEND_SQL = "WITH " + DISTINCT_PURCHASES_CTE + """,
+w AS (SELECT cust_id, f, unnest(list_distinct(string_split(lower(trans_desc), ' '))) AS word FROM fdp)
+SELECT word, count(*) AS num_purchases, count(DISTINCT cust_id) AS num_buyers, coalesce(sum(f), 0) AS total_spent
+FROM w WHERE word <> '' GROUP BY word
+"""
+
+MONTHLY_CLOSE_RESTATEMENT_SQL = "WITH " + DISTINCT_PURCHASES_CTE + """,
+m AS (SELECT date_trunc('month', timezone('UTC', trans_time)) AS month, timezone('UTC', ingested_at) AS arrived, f FROM fdp)
+SELECT CAST(month AS DATE) AS month, count(*) FILTER (WHERE arrived < month + INTERVAL 1 MONTH) AS num_at_close,
+       coalesce(sum(f) FILTER (WHERE arrived < month + INTERVAL 1 MONTH), 0) AS spent_at_close,
+       count(*) FILTER (WHERE arrived >= month + INTERVAL 1 MONTH) AS num_later,
+       coalesce(sum(f) FILTER (WHERE arrived >= month + INTERVAL 1 MONTH), 0) AS spent_later
+FROM m GROUP BY month
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numbers import parse_integer, six_decimals
 from tallyframe.operators.ranking import global_positions
 from tallyframe.plans import reports
+from tallyframe.plans.sql_common import STRICT_BAND_SQL
 from tallyframe.session import fresh_dir
 from tallyframe.sources import delimited, lines as L
 from tallyframe.sources.tables import read_table
@@ -194,6 +195,32 @@ def age_gender_customer_stats_job(spark: SparkSession, customer_lines: DataFrame
     return result
 
 
+def _second_stage(spark: SparkSession, stage_lines: DataFrame, layout, report, fields, out_dir: str) -> DataFrame:
+    claim_folder(spark, out_dir)
+    result = report(ingested_table(spark, stage_lines, layout, f"{out_dir}/lines"))
+    result.write.parquet(f"{out_dir}/rows")
+    result = spark.read.schema(result.schema).parquet(f"{out_dir}/rows")
+    delimited.write_lines(delimited.to_lines(result, fields), f"{out_dir}/report")
+    return result
+
+
+def country_stats_second_stage(spark: SparkSession, stage_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Country statistics from the lines an earlier first stage left, without customers or purchases.
+
+    ``lines.read_text_lines`` reads such lines from a path. Those that do
+    not parse are kept under ``out_dir/lines`` with their file and position.
+    """
+    return _second_stage(spark, stage_lines, L.COUNTRY_STAGE_LAYOUT, reports.country_stats, [
+        ("country_code", "int"), ("num_customers", "int"), ("min_trans_total", "six"), ("max_trans_total", "six")], out_dir)
+
+
+def age_gender_stats_second_stage(spark: SparkSession, stage_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Age and gender statistics from the lines an earlier first stage left; see country_stats_second_stage."""
+    return _second_stage(spark, stage_lines, L.DEMOGRAPHIC_STAGE_LAYOUT, reports.age_gender_customer_stats, [
+        ("age_range", "text"), ("gender", "text"), ("min_trans_total", "six"), ("max_trans_total", "six"),
+        ("avg_trans_total", "six")], out_dir)
+
+
 def _lenient_pair(customer_lines: DataFrame, purchase_lines: DataFrame):
     customers = _typed(L.load_customer_lines_lenient(customer_lines), L.CUSTOMER_LAYOUT)
     purchases = _typed(L.load_purchase_lines_lenient(purchase_lines), L.PURCHASE_LAYOUT)
@@ -278,6 +305,16 @@ def run_summary_in_text_key_order(spark: SparkSession, tables_dir: str) -> DataF
     return summary_in_text_key_order(spark, reports.run_customer_summary(spark, tables_dir))
 
 
+def run_country_stats_second_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return country_stats_second_stage(spark, _lines(spark, tables_dir, "country_stage_lines"),
+                                      fresh_dir(spark, "country-second-stage"))
+
+
+def run_age_gender_stats_second_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return age_gender_stats_second_stage(spark, _lines(spark, tables_dir, "demographic_stage_lines"),
+                                         fresh_dir(spark, "age-gender-second-stage"))
+
+
 def run_customer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_summary_job(spark, _lines(spark, tables_dir, "customer_lines"),
                                 _lines(spark, tables_dir, "purchase_lines"), fresh_dir(spark, "summary-job"))
@@ -426,3 +463,24 @@ AGE_GENDER_CUSTOMER_STATS_JOB_SQL = _over_ingested(reports.AGE_GENDER_CUSTOMER_S
 LEAST_ACTIVE_CUSTOMERS_JOB_SQL = _over_lenient(reports.LEAST_ACTIVE_CUSTOMERS_SQL)
 COUNTRY_COUNT_OUTLIERS_JOB_SQL = _over_lenient(reports.COUNTRY_COUNT_OUTLIERS_SQL)
 AGE_GENDER_TRANSACTION_STATS_JOB_SQL = _over_lenient(reports.AGE_GENDER_TRANSACTION_STATS_SQL)
+
+_STAGE_FIELDS_CTE = r"""WITH s AS (
+  SELECT string_split(regexp_replace(regexp_replace(line, '\r$', ''), ',+$', ''), ',') AS f FROM {table}),
+v AS (
+  SELECT f, try_cast(trim(f[2]) AS INTEGER) AS whole, try_cast(trim(f[{amount}]) AS DOUBLE) AS a FROM s
+  WHERE len(f) >= {amount} AND regexp_full_match(f[2], ' *[+-]?[0-9]+ *') AND regexp_full_match(
+    f[{amount}], ' *(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?) *')),
+g AS (SELECT *, CASE WHEN NOT isnan(a) THEN a END AS b FROM v WHERE whole IS NOT NULL AND a IS NOT NULL AND NOT isinf(a))
+"""
+
+COUNTRY_STATS_SECOND_STAGE_SQL = (
+    _STAGE_FIELDS_CTE.replace("{table}", "country_stage_lines").replace("{amount}", "3") + """
+SELECT whole AS country_code, count(*) AS num_customers, min(b) AS min_trans_total,
+       greatest(coalesce(max(b), 0), 0) AS max_trans_total FROM g GROUP BY 1
+""")
+
+AGE_GENDER_STATS_SECOND_STAGE_SQL = (
+    _STAGE_FIELDS_CTE.replace("{table}", "demographic_stage_lines").replace("{amount}", "4") + "SELECT "
+    + STRICT_BAND_SQL.format(a="whole") + """ AS age_range, f[3] AS gender, min(b) AS min_trans_total,
+       greatest(coalesce(max(b), 0), 0) AS max_trans_total, sum(a) / count(*) AS avg_trans_total FROM g GROUP BY 1, 2
+""")

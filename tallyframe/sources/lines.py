@@ -17,13 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numbers import parse_decimal_float, parse_integer
+from tallyframe.functions.numbers import parse_amount, parse_decimal_float, parse_integer
 
 # Field layouts: (name, kind) by position; kinds are parsed as listed.
 CUSTOMER_LAYOUT = [("id", "bigint"), ("name", "text"), ("age", "int"), ("gender", "text"),
                    ("country_code", "int"), ("salary", "float")]
 PURCHASE_LAYOUT = [("trans_id", "bigint"), ("cust_id", "bigint"), ("trans_total", "float"),
                    ("trans_num_items", "int"), ("trans_desc", "text")]
+# What the first stages of the country and of the age and gender statistics leave behind.
+COUNTRY_STAGE_LAYOUT = [("id", "text"), ("country_code", "int"), ("trans_total", "double")]
+DEMOGRAPHIC_STAGE_LAYOUT = [("id", "text"), ("age", "int"), ("gender", "text"), ("trans_total", "double")]
 
 
 def read_text_lines(spark, path: str) -> DataFrame:
@@ -52,6 +55,8 @@ def _parse(text: Column, kind: str) -> Column:
         return text
     if kind == "float":
         return parse_decimal_float(text)
+    if kind == "double":
+        return parse_amount(text)
     return parse_integer(text, kind)
 
 

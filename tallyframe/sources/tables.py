@@ -14,6 +14,8 @@ DECLARED = {
     "purchases": schemas.PURCHASES_TIMED,
     "customer_lines": schemas.LINES,
     "purchase_lines": schemas.LINES,
+    "country_stage_lines": schemas.LINES,
+    "demographic_stage_lines": schemas.LINES,
 }
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from tallyframe.session import build_session
 
-OWN_TABLES = ["customers", "purchases", "customer_lines", "purchase_lines"]
+OWN_TABLES = ["customers", "purchases", "customer_lines", "purchase_lines", "country_stage_lines", "demographic_stage_lines"]
 
 
 def data_root() -> str:
