@@ -26,7 +26,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     written, and several readers share one computation.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
