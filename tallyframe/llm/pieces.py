@@ -3,8 +3,9 @@
 The distinct words of a batch are laid end to end and their suffixes sorted.
 Binary search then finds every occurrence of every vocabulary piece as a range
 of suffixes. The occurrences are edges between text positions; taken in the
-order of their ends, an edge is kept if the piece before it would not have
-merged across the border. That leaves one path, the one byte-pair merging takes.
+order of their ends within the words, an edge is kept if the piece before it
+would not have merged across the border. That leaves one path, the one
+byte-pair merging takes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tallyframe.llm.hashing import slices
 NORMAL, BYTE = 1, 6
 # Words whose pieces a task remembers at once; it starts anew beyond that.
 REMEMBERED = 1_000_000
+# Bytes from the begin of a word up to which all words of a slice are encoded in step; at most 254.
+TOGETHER = 200
 _SEPARATOR = b"\xff"
 # Words with the spaces before them; where no piece joins a letter and a full stop or comma, words end there too.
 _WORD = rb" +[^ \n]*|[^ \n]+|\n"
@@ -117,7 +120,7 @@ class Vocabulary:
         self.low, self.high = packed(b"\0"), packed(b"\xff")
 
     def edges(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Begin, end and piece of every occurrence, by end and then from the longest."""
+        """Begin, end and piece of every occurrence."""
         words = self.low.shape[1]
         raw = np.frombuffer(text + _SEPARATOR * (8 * words), np.uint8)
         keys = np.zeros(len(raw) - 7, np.uint64)
@@ -136,64 +139,97 @@ class Vocabulary:
             keep = np.ones(len(piece), bool)
             keep[rest[wrong]] = False
             begin, piece = begin[keep], piece[keep]
-        end = begin + self.pattern_sizes[piece]
-        order = np.argsort(end * 256 + 255 - np.minimum(self.pattern_sizes[piece], 255), kind="stable")
-        return begin[order], end[order], self.pattern_ids[piece[order]]
+        return begin, begin + self.pattern_sizes[piece], self.pattern_ids[piece]
 
     def _spelled(self, symbol: bytes) -> list[int]:
         k = self.ids.get(symbol)
         return [k] if k is not None else [self.byte_ids[b] for b in symbol]
 
-    def encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """Piece ids of each word."""
+    def _fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each piece can follow the one before it; each distinct pair is looked up once."""
+        size, known = len(self.bytes), self._apart
+        pairs, place = np.unique(before * size + piece, return_inverse=True)
+        return np.array([known[k] if k in known else self.apart(*divmod(k, size)) for k in pairs.tolist()], bool)[place]
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all words in a row, and how many each word has.
+
+        The edges that end at the same distance from the begin of their words
+        are taken together, up to ``TOGETHER`` bytes; the rest of longer words
+        follows edge by edge.
+        """
         text = _SEPARATOR.join(words) + _SEPARATOR
-        last, since = [-1] * (len(text) + 1), [0] * (len(text) + 1)
-        starts = np.cumsum([0] + [len(w) + 1 for w in words]).tolist()
-        for s in starts:
-            last[s] = -2
-        apart, known, size = self.apart, self._apart, len(self.bytes)
-        for begin, end, piece in zip(*(x.tolist() for x in self.edges(text))):
-            if last[end] != -1:
-                continue
-            before = last[begin]
-            if before >= 0:
-                fits = known.get(before * size + piece)
-                if fits is None:
-                    fits = apart(before, piece)
-                if not fits:
-                    continue
-            elif before == -1:
-                continue
-            last[end], since[end] = piece, begin
-        out = []
-        for word, start in zip(words, starts):
-            at, ids = start + len(word), []
-            while at > start and last[at] >= 0:
-                ids.append(last[at])
-                at = since[at]
-            if at > start or word.startswith(b"  "):  # characters outside the vocabulary, or runs of equal scores
-                ids = [i for s in self.merged(word) for i in self._spelled(s)][::-1]
-            out.append(tuple(ids[::-1]))
-        return out
+        sizes = np.array([len(w) for w in words])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        last, since = np.full(len(text) + 1, -1), np.zeros(len(text) + 1, np.int64)
+        last[starts] = -2
+        begin, end, piece = self.edges(text)
+        distance = np.minimum(end - np.repeat(starts, sizes + 1)[begin], TOGETHER + 1)
+        shortness = 255 - np.minimum(end - begin, 255)
+        order = np.argsort((distance * 256 + shortness).astype(np.uint16), kind="stable")
+        bounds = np.searchsorted(distance[order], np.arange(1, TOGETHER + 2))
+        rest = order[bounds[-1]:]
+        order[bounds[-1]:] = rest[np.argsort(end[rest] * 256 + shortness[rest])]
+        begin, end, piece = begin[order], end[order], piece[order]
+        for lo, hi in zip(bounds, bounds[1:]):
+            before = last[begin[lo:hi]]
+            fits = before == -2
+            inner = np.flatnonzero(before >= 0)
+            fits[inner] = self._fits(before[inner], piece[lo + inner])
+            chosen = lo + np.flatnonzero(fits)[::-1]  # the longest of several is assigned last and stays
+            last[end[chosen]], since[end[chosen]] = piece[chosen], begin[chosen]
+        if bounds[-1] < len(end):
+            last, since = last.tolist(), since.tolist()
+            for b, e, k in zip(*(x[bounds[-1]:].tolist() for x in (begin, end, piece))):
+                if last[e] == -1 and last[b] >= 0:
+                    fits = self._apart.get(last[b] * len(self.bytes) + k)
+                    if self.apart(last[b], k) if fits is None else fits:
+                        last[e], since[e] = k, b
+            last, since = np.array(last), np.array(since)
+
+        # Characters outside the vocabulary and runs of equal scores are merged step by step.
+        ends = starts + sizes
+        odd = {i: [k for s in self.merged(words[i]) for k in self._spelled(s)] for i in np.flatnonzero(
+            (last[ends] < 0) | np.array([w.startswith(b"  ") for w in words])).tolist()}
+        on_path = np.zeros(len(text) + 1, bool)
+        at = np.delete(ends, list(odd))
+        while len(at):
+            on_path[at] = True
+            at = since[at]
+            at = at[last[at] >= 0]
+        counts = np.add.reduceat(on_path[:len(text)], starts, dtype=np.int64)
+        ids = last[:len(text)][on_path[:len(text)]]
+        if odd:
+            places = np.cumsum(counts)[list(odd)]
+            ids = np.insert(ids, np.repeat(places, [len(x) for x in odd.values()]), list(chain.from_iterable(odd.values())))
+            counts[list(odd)] = [len(x) for x in odd.values()]
+        return ids.astype(np.int32), counts
 
     def decode(self, ids) -> str:
         raw = b"".join([self.bytes[i] for i in ids])
         return raw[raw[:1] == b" ":].decode("utf-8", "replace")
 
 
-def _encode(path: str):
+def _encode(shared):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, known = Vocabulary(path), {}
+        vocabulary, known = shared.value, {}
+        flat, counts = np.empty(0, np.int32), np.empty(0, np.int64)
         for batch in batches:
             for lo, hi in slices(batch["text"].str.len().tolist(), 2_000_000):
                 texts = batch["text"].iloc[lo:hi]
                 split = [vocabulary.words((" " + t.replace("▁", " ")).encode()) if t else [] for t in texts]
                 if len(known) > REMEMBERED:
-                    known.clear()
+                    known, flat, counts = {}, flat[:0], counts[:0]
                 new = list(set(chain.from_iterable(split)) - known.keys())
-                for a in range(0, len(new), 50_000):
-                    known.update(zip(new[a:a + 50_000], vocabulary.encode_words(new[a:a + 50_000])))
-                ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in split]
+                if new:
+                    known.update(zip(new, range(len(known), len(known) + len(new))))
+                    ids, n = vocabulary.encode_words(new)
+                    flat, counts = np.concatenate([flat, ids]), np.concatenate([counts, n])
+                word = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64)
+                n = counts[word]
+                ends = np.concatenate([[0], np.cumsum(n)])
+                ids = flat[np.repeat((np.cumsum(counts) - counts)[word] - ends[:-1], n) + np.arange(ends[-1])]
+                ids = np.split(ids, ends[np.cumsum([len(words) for words in split])][:-1])
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[lo:hi].to_numpy(), "n_tokens": [len(x) for x in ids],
                                     "ids": ids, "decoded": [vocabulary.decode(x.tolist()) for x in ids]})
     return run
@@ -202,12 +238,13 @@ def _encode(path: str):
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """doc_id, n_tokens, ids and decoded for each row: its piece ids, and the text that they give back.
 
-    ``model`` is the path of a SentencePiece byte-pair model that every
-    executor can read. The ids equal the library's, without begin and end
+    ``model`` is the path of a SentencePiece byte-pair model, which is read
+    once and sent to the tasks. The ids equal the library's, without begin and end
     marks. An empty or null text has no ids. The text comes back unchanged,
     but for the word mark U+2581 in it, which turns into a space.
     """
-    return corpus.texts(docs).mapInPandas(_encode(model), "doc_id long, n_tokens long, ids array<int>, decoded string")
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model))
+    return corpus.texts(docs).mapInPandas(_encode(shared), "doc_id long, n_tokens long, ids array<int>, decoded string")
 
 
 def run_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
