@@ -4,6 +4,9 @@ Every job takes the landing folder of its source, an output folder and,
 where needed, the fixed customers table. Outputs live under the output
 folder together with the job's checkpoint (``_checkpoint``). Calling a job
 again with the same folders resumes where the previous run stopped.
+
+A run takes all files that have arrived as one micro-batch;
+``files_per_trigger`` bounds the files of a batch where one would be too large.
 """
 
 from __future__ import annotations
@@ -29,14 +32,19 @@ from tallyframe.streaming.tables import read_appended, read_current, write_versi
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def purchase_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schemas.PURCHASES_TIMED)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
+def _arriving(spark: SparkSession, schema, landing: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
+
 
+def purchase_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    return _arriving(spark, schemas.PURCHASES_TIMED, landing, files_per_trigger)
 
-def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schemas.LINES)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
+
+def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    return _arriving(spark, schemas.LINES, landing, files_per_trigger)
 
 
 def _run(writer, out_dir: str) -> None:
@@ -46,7 +54,7 @@ def _run(writer, out_dir: str) -> None:
 
 # ---- ingestion ------------------------------------------------------------------
 
-def ingest_purchase_lines(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def ingest_purchase_lines(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Parse arriving transaction lines; accepted rows to ``table``, rejects to ``quarantine``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         classified = L.classify_lines(df, L.PURCHASE_LAYOUT).persist()
@@ -57,7 +65,7 @@ def ingest_purchase_lines(spark: SparkSession, landing: str, out_dir: str, files
     return read_appended(spark, f"{out_dir}/table")
 
 
-def customer_lines_upsert(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def customer_lines_upsert(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Keep one customer record per id: the one from the last accepted line in (file, line_no) order."""
     record = [name for name, _ in L.CUSTOMER_LAYOUT if name != "id"]
 
@@ -75,7 +83,7 @@ def customer_lines_upsert(spark: SparkSession, landing: str, out_dir: str, files
 
 # ---- purchases ------------------------------------------------------------------
 
-def dedup_purchases(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def dedup_purchases(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Store each trans_id once; seen ids stay in checkpointed state without a time limit."""
     stream = purchase_stream(spark, landing, files_per_trigger).dropDuplicates(["trans_id"])
     _run(stream.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/table"), out_dir)
@@ -83,7 +91,7 @@ def dedup_purchases(spark: SparkSession, landing: str, out_dir: str, files_per_t
 
 
 def late_arrivals(spark: SparkSession, landing: str, out_dir: str, max_delay_seconds: float = 3600.0,
-                  files_per_trigger: int = 1) -> DataFrame:
+                  files_per_trigger: int | None = None) -> DataFrame:
     """Flag purchases that arrived more than ``max_delay_seconds`` after they happened, once each.
 
     Copies repeat the whole row, so the delay filter runs first and only
@@ -98,7 +106,7 @@ def late_arrivals(spark: SparkSession, landing: str, out_dir: str, max_delay_sec
     return spark.read.parquet(f"{out_dir}/table")
 
 
-def hourly_spend(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def hourly_spend(spark: SparkSession, landing: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Per hour of trans_time: distinct purchases and finite spend, corrected by late rows however late."""
     stream = (purchase_stream(spark, landing, files_per_trigger).dropDuplicates(["trans_id"])
               .groupBy(F.window("trans_time", "1 hour").alias("w"))
@@ -114,7 +122,7 @@ def hourly_spend(spark: SparkSession, landing: str, out_dir: str, files_per_trig
 
 
 def hourly_spend_watermarked(spark: SparkSession, landing: str, out_dir: str, lateness: str = "2 hours",
-                             files_per_trigger: int = 1) -> DataFrame:
+                             files_per_trigger: int | None = None) -> DataFrame:
     """Hourly spend with bounded state.
 
     The watermark trails the largest trans_time seen by ``lateness``. A
@@ -138,7 +146,7 @@ def hourly_spend_watermarked(spark: SparkSession, landing: str, out_dir: str, la
 
 
 def customer_summary(spark: SparkSession, customers: DataFrame, landing: str, out_dir: str,
-                     files_per_trigger: int = 1, min_items_cap: int = 10) -> DataFrame:
+                     files_per_trigger: int | None = None, min_items_cap: int = 10) -> DataFrame:
     """Per-customer purchase summary kept current as purchases arrive.
 
     Per-buyer counts, sums and minima live in the streaming aggregation
@@ -179,23 +187,48 @@ def customer_summary(spark: SparkSession, customers: DataFrame, landing: str, ou
 
 
 def age_gender_transaction_stats(spark: SparkSession, customers: DataFrame, landing: str, out_dir: str,
-                                 files_per_trigger: int = 1) -> DataFrame:
-    """Per catch-all age band and gender: min, max and mean over every matched pair, kept current."""
+                                 files_per_trigger: int | None = None) -> DataFrame:
+    """Per catch-all age band and gender: min, max and mean over every matched pair, kept current.
+
+    The state and the output table hold one row per buyer, so a buyer with
+    very many purchases is combined before any shuffle; customers join those
+    rows when the result is read.
+    """
+    stream = (purchase_stream(spark, landing, files_per_trigger).where("cust_id IS NOT NULL").groupBy("cust_id").agg(
+        F.min("trans_total").alias("_min"), F.max("trans_total").alias("_max"),
+        F.sum("trans_total").alias("_sum"), F.count("trans_total").alias("_count")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_version(df, f"{out_dir}/buyers", batch_id)
+    _run(stream.writeStream.outputMode("update").foreachBatch(batch), out_dir)
+    buyers = read_current(spark, f"{out_dir}/buyers", ["cust_id"], ["_min", "_max", "_sum", "_count"])
     dim = customers.select("id", age_band_catch_all(F.col("age")).alias("age_range"), "gender")
-    stream = purchase_stream(spark, landing, files_per_trigger).select("cust_id", "trans_total")
-    grouped = (stream.join(dim, stream["cust_id"] == dim["id"], "inner")
-               .groupBy("age_range", "gender").agg(
-                   F.min("trans_total").cast("double").alias("min_trans_total"),
-                   F.max("trans_total").cast("double").alias("max_trans_total"),
-                   F.sum("trans_total").alias("_sum"), F.count("trans_total").alias("_count")))
+    return (buyers.join(dim, buyers["cust_id"] == dim["id"]).groupBy("age_range", "gender").agg(
+        F.min("_min").cast("double").alias("min_trans_total"), F.max("_max").cast("double").alias("max_trans_total"),
+        F.try_divide(F.sum("_sum"), F.sum("_count")).alias("avg_trans_total")))
+
+
+def country_spend(spark: SparkSession, customers: DataFrame, landing: str, out_dir: str,
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Per customer country: distinct purchases and spend without NaN amounts, kept current.
+
+    Each micro-batch updates the rows of its buyers and then the countries'
+    totals in ``table``. Purchases of unknown buyers are left out; customers
+    without a country form a group of their own.
+    """
+    countries = latest_customer_rows(customers.select(*CUSTOMER_COLS)).select("id", "country_code")
+    stream = (purchase_stream(spark, landing, files_per_trigger).dropDuplicates(["trans_id"])
+              .where("cust_id IS NOT NULL").groupBy("cust_id").agg(
+                  F.count(F.lit(1)).alias("_n"), F.sum(nan_to_null(F.col("trans_total")).cast("double")).alias("_sum")))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_version(df, f"{out_dir}/table", batch_id)
-    _run(grouped.writeStream.outputMode("update").foreachBatch(batch), out_dir)
-    current = read_current(spark, f"{out_dir}/table", ["age_range", "gender"],
-                           ["min_trans_total", "max_trans_total", "_sum", "_count"])
-    return current.select("age_range", "gender", "min_trans_total", "max_trans_total",
-                          F.when(F.col("_count") > 0, F.col("_sum") / F.col("_count")).alias("avg_trans_total"))
+        write_version(df, f"{out_dir}/buyers", batch_id)
+        buyers = read_current(spark, f"{out_dir}/buyers", ["cust_id"], ["_n", "_sum"])
+        totals = buyers.join(countries, buyers["cust_id"] == countries["id"]).groupBy("country_code").agg(
+            F.sum("_n").alias("num_purchases"), F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("total_spent"))
+        write_version(totals, f"{out_dir}/table", batch_id)
+    _run(stream.writeStream.outputMode("update").foreachBatch(batch), out_dir)
+    return read_current(spark, f"{out_dir}/table", ["country_code"], ["num_purchases", "total_spent"])
 
 
 _ALERT_SCHEMA = "cust_id long, crossing_trans_id long, crossing_time timestamp"
@@ -235,7 +268,7 @@ def _alert_once(threshold: int):
 
 
 def heavy_customer_alerts(spark: SparkSession, landing: str, out_dir: str, threshold: int = 1000,
-                          files_per_trigger: int = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """One alert per buyer when their distinct purchase count first reaches ``threshold``.
 
     Copies are dropped first (trans_id state); then a per-buyer state holds

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 
 from tallyframe import schemas
-from tallyframe.plans import quality, reports
+from tallyframe.plans import quality, reports, spending
 from tallyframe.sources import lines as L
 from tallyframe.streaming import jobs
 from tests import fixtures
@@ -70,6 +70,14 @@ def test_age_gender_stats(spark, batch_purchases):
     assert_same_rows(got.collect(), reports.age_gender_transaction_stats(customers, batch_purchases).collect())
 
 
+@pytest.mark.parametrize("files", [None, 1])
+def test_country_spend(spark, batch_purchases, files):
+    customers = fixtures.customers(spark)
+    got = _two_legs(spark, lambda l, o: jobs.country_spend(spark, customers, l, o, files_per_trigger=files))
+    expected = spending.country_spend_summary(customers, batch_purchases)
+    assert_same_rows(got.collect(), expected.select("country_code", "num_purchases", "total_spent").collect())
+
+
 def test_hourly_spend(spark, batch_purchases):
     got = {r["window_start"]: (r["num_purchases"], r["total_spent"])
            for r in _two_legs(spark, lambda l, o: jobs.hourly_spend(spark, l, o)).collect()}
@@ -137,7 +145,8 @@ def test_watermark_closes_windows_and_drops_rows_behind_it(spark):
     for part in parts:
         spark.createDataFrame(part, schemas.PURCHASES_TIMED).coalesce(1).write.mode("append").parquet(landing)
     got = {r["window_start"]: r["num_purchases"] for r in
-           jobs.hourly_spend_watermarked(spark, landing, os.path.join(root, "out"), lateness="1 hour").collect()}
+           jobs.hourly_spend_watermarked(spark, landing, os.path.join(root, "out"), lateness="1 hour",
+                                         files_per_trigger=1).collect()}
     assert got[base + dt.timedelta(hours=10)] == 2
     assert base + dt.timedelta(hours=14) not in got
 
