@@ -155,6 +155,13 @@ def customer_summary_job(spark: SparkSession, customer_lines: DataFrame, purchas
     return reports.customer_summary(customers, purchases)
 
 
+def customer_summary_text_job(spark: SparkSession, customers_path: str, purchases_path: str,
+                              out_dir: str) -> DataFrame:
+    """customer_summary_job from two paths of text files; rejected lines carry their byte offset as ``line_no``."""
+    return customer_summary_job(spark, L.read_text_lines(spark, customers_path, positions=True),
+                                L.read_text_lines(spark, purchases_path, positions=True), out_dir)
+
+
 def country_stats_job(spark: SparkSession, customer_lines: DataFrame, purchase_lines: DataFrame,
                       out_dir: str) -> DataFrame:
     claim_folder(spark, out_dir)

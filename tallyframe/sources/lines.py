@@ -14,7 +14,7 @@ whole-stage code generation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import parse_amount, parse_decimal_float, parse_integer
@@ -29,16 +29,27 @@ COUNTRY_STAGE_LAYOUT = [("id", "text"), ("country_code", "int"), ("trans_total",
 DEMOGRAPHIC_STAGE_LAYOUT = [("id", "text"), ("age", "int"), ("gender", "text"), ("trans_total", "double")]
 
 
-def read_text_lines(spark, path: str) -> DataFrame:
-    """Delivered text files as (file, line_no, line) rows.
+def read_text_lines(spark, path: str, positions: bool = False) -> DataFrame:
+    """Delivered text files as (file, line_no, line) rows; ``file`` is the file's name.
 
-    Spark's text reader splits files across tasks and does not number lines,
-    so ``line_no`` is null here; ``file`` is the file's name. The parsers
-    below accept these rows like any other lines table.
+    Spark's text reader splits files across tasks and does not number lines.
+    With ``positions``, ``line_no`` is the byte offset at which the line
+    begins in its file, else null. Offsets are summed within each block of a
+    file that a task reads, and then over the blocks before it.
     """
-    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file"),
-                                        F.lit(None).cast("long").alias("line_no"),
-                                        F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n")
+    if not positions:
+        return lines.select(F.col("_metadata.file_name").alias("file"), F.lit(None).cast("long").alias("line_no"),
+                            F.col("value").alias("line"))
+    lines = lines.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_path").alias("_path"),
+                         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
+                         (F.octet_length("value") + 1).alias("_bytes"), F.col("value").alias("line"))
+    in_file, in_block = Window.partitionBy("_path").orderBy("_block"), Window.partitionBy("_path", "_block").orderBy("_row")
+    blocks = lines.groupBy("_path", "_block").agg(F.sum("_bytes").alias("_bytes")).select(
+        "_path", "_block", (F.sum("_bytes").over(in_file) - F.col("_bytes")).alias("_begin"))
+    within = lines.withColumn("_before", F.sum("_bytes").over(in_block) - F.col("_bytes"))
+    return within.join(blocks, ["_path", "_block"]).select(
+        "file", (F.col("_begin") + F.col("_before")).alias("line_no"), "line")
 
 
 def without_carriage_return(line: Column) -> Column:
