@@ -34,16 +34,16 @@ def read_text_lines(spark, path: str, positions: bool = False) -> DataFrame:
 
     Spark's text reader splits files across tasks and does not number lines.
     With ``positions``, ``line_no`` is the byte offset at which the line
-    begins in its file, else null. Offsets are summed within each block of a
+    begins in its file, else null; lines then end at newlines only. Offsets are summed within each block of a
     file that a task reads, and then over the blocks before it.
     """
-    lines = spark.read.text(path, lineSep="\n")
     if not positions:
-        return lines.select(F.col("_metadata.file_name").alias("file"), F.lit(None).cast("long").alias("line_no"),
+        return spark.read.text(path).select(F.col("_metadata.file_name").alias("file"), F.lit(None).cast("long").alias("line_no"),
                             F.col("value").alias("line"))
-    lines = lines.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_path").alias("_path"),
-                         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
-                         (F.octet_length("value") + 1).alias("_bytes"), F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
+        (F.octet_length("value") + 1).alias("_bytes"), F.col("value").alias("line"))
     in_file, in_block = Window.partitionBy("_path").orderBy("_block"), Window.partitionBy("_path", "_block").orderBy("_row")
     blocks = lines.groupBy("_path", "_block").agg(F.sum("_bytes").alias("_bytes")).select(
         "_path", "_block", (F.sum("_bytes").over(in_file) - F.col("_bytes")).alias("_begin"))
