@@ -23,16 +23,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return _without(docs, quality.quality(docs, model).where("predicted = 0"))
 
 
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that others have; mostly repeated ones are left to the next stage."""
-    return passages.without_repeated_passages(docs, most=0.5)
-
-
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
     return _without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
 
 
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without passages that earlier ones have; whole copies are gone by then, so none is spared."""
+    return passages.without_repeated_passages(docs)
+
+
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     return decontamination.without_overlaps(docs, corpus.read(spark, tables_dir, "benchmark"))
@@ -45,8 +45,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality", keep_good_quality),
-    ("passages", remove_repeated_passages),
     ("near_duplicates", keep_one_of_near_duplicates),
+    ("passages", remove_repeated_passages),
     ("decontamination", remove_benchmark_leaks),
     ("encoding", encode),
 ]

@@ -1,5 +1,7 @@
 """The whole pipeline over stored documents, stage by stage."""
 
+import random
+
 import sentencepiece
 
 import corpus_pipeline
@@ -21,6 +23,22 @@ def test_stages(spark, small_tables):
             kept = {r["doc_id"] for r in docs.select("doc_id").collect()}
             assert len(bad & kept) <= 0.1 * len(bad)
             assert len(kept & good) >= 0.98 * len(good)
-    assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
+    assert sizes[0] > sizes[1] > sizes[2] == sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
     library = sentencepiece.SentencePieceProcessor(model_file=corpus.tokenizer_file("piece_bpe_32k.model"))
     assert all(library.encode(r["decoded"]) == r["ids"] for r in docs.collect())
+
+
+def test_short_documents_lose_a_shared_passage(spark, documents):
+    draw = random.Random(5)
+    sentences = lambda n: " ".join(" ".join("w%d" % draw.randrange(10**6) for _ in range(9)) + "." for _ in range(n))
+    passage = sentences(12)
+    texts = [f"{sentences(4)} {passage} {sentences(4)}" for _ in range(6)]
+    docs = documents(texts + texts[:1])
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("passages", "near_duplicates"):
+            docs = corpus.stored(stage(spark, docs, ""), name)
+    got = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert sorted(got) == [0, 1, 2, 3, 4, 5] and got[0] == texts[0]
+    middle = passage.split(". ")[6]
+    assert not any(middle in got[i] for i in range(1, 6))
+    assert all(got[i][:30] == texts[i][:30] and got[i][-30:] == texts[i][-30:] for i in range(1, 6))
