@@ -7,25 +7,32 @@ benchmark that some stages need.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.llm import corpus, decontamination, near_duplicates, passages, pieces, quality
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``; those without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents whose id ``rejected`` does not return; those without an id have one of their own meanwhile."""
+    unnamed = docs.where("doc_id IS NULL").withColumn("doc_id", F.lit(1 << 62) + F.monotonically_increasing_id())
+    keyed = docs.where("doc_id IS NOT NULL").withColumn("_named", F.lit(True)).union(
+        corpus.stored(unnamed, "unnamed").withColumn("_named", F.lit(False)))
+    kept = keyed.join(rejected(keyed.select(docs.columns)).select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.withColumn("doc_id", F.when(F.col("_named"), F.col("doc_id"))).select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the labels, does not reject."""
     model = quality.fit(docs, corpus.read(spark, tables_dir, "labels"))
-    return _without(docs, quality.quality(docs, model).where("predicted = 0"))
+    return _without(docs, lambda d: quality.quality(d, model).where("predicted = 0"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
+    return _without(docs, lambda d: near_duplicates.near_duplicates(d).where("NOT kept"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,7 +42,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return decontamination.without_overlaps(docs, corpus.read(spark, tables_dir, "benchmark"))
+    benchmark = corpus.read(spark, tables_dir, "benchmark")
+    return _without(docs, lambda d: decontamination.benchmark_overlaps(d, benchmark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -42,3 +42,14 @@ def test_short_documents_lose_a_shared_passage(spark, documents):
     middle = passage.split(". ")[6]
     assert not any(middle in got[i] for i in range(1, 6))
     assert all(got[i][:30] == texts[i][:30] and got[i][-30:] == texts[i][-30:] for i in range(1, 6))
+
+
+def test_documents_without_an_id_are_searched_too(spark, documents, small_tables):
+    item = max((r["text"] for r in corpus.read(spark, small_tables, "benchmark").collect()), key=len)
+    copy = " ".join(f"word{i}" for i in range(60))
+    docs = documents([copy, copy, copy, item, "Something else."], [7, None, None, None, None])
+    docs = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_tables)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == sorted(
+        [(7, copy), (0, item), (0, "Something else.")])
+    docs = corpus_pipeline.remove_benchmark_leaks(spark, docs, small_tables)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [(0, "Something else."), (7, copy)]
