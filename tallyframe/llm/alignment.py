@@ -17,8 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
@@ -30,7 +32,7 @@ from tallyframe.llm.hashing import slices
 REMEMBERED = 20_000_000
 # Characters of new words that the libraries encode in one call.
 TOGETHER = 10_000
-# Token pairs whose corpus counts every task gets; the counts of all others are joined.
+# Token pairs whose counts every task gets; the counts of all others are joined.
 COMMON = 1_000_000
 
 BYTE_PIECE = 6
@@ -95,18 +97,21 @@ class Aligner:
     def _cut(self, text: str):
         """Ids and ends of the tokens of both sides, or None if their bytes are not those of the text."""
         raw = text.encode()
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        a_ids, b_ids = a.ids, [p.id for p in b]
-        if b"".join([self.a_bytes[i] for i in a_ids]) != raw or b"".join([self.b_bytes[i] for i in b_ids]) != raw:
+        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
+        if b"".join(map(self.a_bytes.__getitem__, a.ids)) != raw or b"".join(map(self.b_bytes.__getitem__, b["ids"])) != raw:
             return None
-        spans = np.array(a.offsets)
+        at = np.arange(len(text) + 1)
         if len(raw) > len(text):
-            spans = np.concatenate([[0], np.cumsum([len(c.encode()) for c in text])])[spans]
-        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        return (a_ids, cuts(spans[:, 0], spans[:, 1], self.a_sizes[a_ids]),
-                b_ids, cuts(np.array([p.begin for p in b]) + 1, np.array([p.end for p in b]) + 1, self.b_sizes[b_ids]))
-
-    def align(self, words: list[str], with_groups: bool) -> Words:
+            points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            at[1:] = np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))
+        out = []
+        for ids, spans, sizes, shift in ((a.ids, a.offsets, self.a_sizes, 0), (b["ids"], b["offsets"], self.b_sizes, 1)):
+            ids = np.array(ids)
+            begin, end = at[np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(ids)).reshape(-1, 2).T + shift]
+            out += [ids, cuts(begin, end, sizes[ids])]
+        return out
+
+    def align(self, words: list[str]) -> Words:
         """Alignments of distinct words, each with the space before it."""
         found, at = [], 0
         sizes = np.array([len(w.encode()) for w in words])
@@ -145,7 +150,7 @@ class Aligner:
             return np.bincount(x, minlength=len(words))
         return Words(per_word(a_word), per_word(np.searchsorted(ends, b_end, "left")), per_word(common_word), sound,
                      np.repeat(a, n) * len(self.b_bytes) + b[other], np.repeat(a_word, n),
-                     self._groups(a, a_end, b, b_end, common, common_word, sound) if with_groups else [])
+                     self._groups(a, a_end, b, b_end, common, common_word, sound))
 
     @staticmethod
     def _groups(a, a_end, b, b_end, common, common_word, sound) -> list[str]:
@@ -161,121 +166,110 @@ class Aligner:
         return [next(texts) if s else "" for s in sound.tolist()]
 
 
-def _texts(batches: Iterator[pd.DataFrame], aligner: Aligner, with_groups: bool, forget=None):
-    """For each slice of a batch: its ids, the words of its texts by number, how many each text has, and all known words.
-
-    Texts with a word whose bytes do not come back have no words. ``forget`` gets the known words before they are dropped.
-    """
-    known, table, size = {}, Words(), 0
-    for batch in batches:
-        for lo, hi in slices(batch["text"].str.len().tolist(), 2_000_000):
-            texts = [_WORDS(" " + t) if t else [] for t in batch["text"].iloc[lo:hi]]
-            if size > REMEMBERED:
-                if forget:
-                    yield from forget(table)
-                known, table, size = {}, Words(), 0
-            new = list(set(chain.from_iterable(texts)) - known.keys())
-            if new:
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-                table, size = table.joined(aligner.align(new, with_groups)), size + sum(map(len, new))
-            word = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64)
-            n = np.array([len(t) for t in texts])
-            text = np.repeat(np.arange(len(n)), n)
-            spoilt = np.zeros(len(n), bool)
-            spoilt[text[~table.sound[word]]] = True
-            yield batch["doc_id"].iloc[lo:hi].to_numpy(), word[~spoilt[text]], np.where(spoilt, 0, n), table
-    if forget:
-        yield from forget(table)
-
-
-def _count_links(shared):
+def _align(shared):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        times = np.zeros(0, np.int64)
-
-        def forget(table: Words):
-            nonlocal times
-            link, place = np.unique(table.link, return_inverse=True)
-            n = np.zeros(len(link), np.int64)
-            np.add.at(n, place, np.pad(times, (0, len(table.n_a) - len(times)))[table.link_word])
-            times = np.zeros(0, np.int64)
-            yield pd.DataFrame({"link": link, "n": n})[n > 0]
-        for out in _texts(batches, Aligner(shared.value), False, forget):
-            if isinstance(out, pd.DataFrame):
-                yield out
-            else:
-                _, word, _, table = out
-                times = np.pad(times, (0, len(table.n_a) - len(times))) + np.bincount(word, minlength=len(table.n_a))
+        aligner, known, table, size = Aligner(shared.value), {}, Words(), 0
+        for batch in batches:
+            for lo, hi in slices(batch["text"].str.len().tolist(), 2_000_000):
+                texts = [_WORDS(" " + t) if t else [] for t in batch["text"].iloc[lo:hi]]
+                if size > REMEMBERED:
+                    known, table, size = {}, Words(), 0
+                new = list(set(chain.from_iterable(texts)) - known.keys())
+                if new:
+                    known.update(zip(new, range(len(known), len(known) + len(new))))
+                    table, size = table.joined(aligner.align(new)), size + sum(map(len, new))
+                word = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64)
+                n = np.array([len(t) for t in texts])
+                text = np.repeat(np.arange(len(n)), n)
+                spoilt = np.zeros(len(n), bool)
+                spoilt[text[~table.sound[word]]] = True
+                word, n = word[~spoilt[text]], np.where(spoilt, 0, n)
+                ends = np.concatenate([[0], np.cumsum(n)])
+
+                def total(per_word):
+                    up_to = np.concatenate([[0], np.cumsum(per_word[word])])
+                    return up_to[ends[1:]] - up_to[ends[:-1]]
+                links = np.bincount(table.link_word, minlength=len(table.n_a))
+                first, many = (np.cumsum(links) - links)[word], links[word]
+                link = table.link[np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())]
+                n_links = total(links)
+                word = word.tolist()
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[lo:hi].to_numpy(), "n_a": total(table.n_a), "n_b": total(table.n_b),
+                    "n_groups": total(table.n_groups), "n_links": n_links,
+                    "groups": [";".join(map(table.groups.__getitem__, word[a:b])) for a, b in zip(ends, ends[1:])],
+                    "links": np.split(link, np.cumsum(n_links)[:-1])})
     return run
 
 
-def link_counts(docs: DataFrame, files: Pair) -> DataFrame:
-    """link, n and best: how many links each pair of token ids has in all texts, and whether no pair with the same b has more.
+def align(docs: DataFrame, files: Pair) -> DataFrame:
+    """Alignment of each text, one row a document: doc_id, n_a, n_b, n_groups, n_links, groups, links.
 
-    ``link`` is the id of a times the number of b's tokens, plus the id of b. Tasks send one row for each pair that they saw.
+    Side a encodes a space and the text, side b the text, to which it adds the
+    space itself. ``groups`` has the token ids between neighbouring places where
+    both sides end a token, as ``a1,a2|b1;a3|b2,b3``. ``links`` are the pairs of
+    tokens that share a byte: the id of a times the number of b's tokens, plus
+    the id of b. Null and empty texts, and texts that a side does not give back
+    byte by byte, have zeros and no groups. Repeated rows each get their own
+    result; other columns are not used.
     """
-    size = len(sentencepiece_model_pb2.ModelProto.FromString(files.b).pieces)
     shared = docs.sparkSession.sparkContext.broadcast(files)
-    counts = corpus.stored(corpus.texts(docs).mapInPandas(_count_links(shared), "link long, n long")
-                           .groupBy("link").agg(F.sum("n").alias("n")), "links").withColumn("b", F.col("link") % size)
+    return corpus.texts(docs).mapInPandas(_align(shared), "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
+                                                          "groups string, links array<long>")
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        link, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(link, pa.int64()), pa.array(n, pa.int64())], ["link", "n"])
+
+
+def link_counts(aligned: DataFrame, files: Pair) -> DataFrame:
+    """link, n and best: how often each pair of tokens is linked in all texts, and whether no pair with the same b is more often."""
+    size = len(sentencepiece_model_pb2.ModelProto.FromString(files.b).pieces)
+    counts = (aligned.select("links").mapInArrow(_count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+              .withColumn("b", F.col("link") % size))
+    counts = corpus.stored(counts, "links")
     highest = counts.groupBy("b").agg(F.max("n").alias("highest"))
     return corpus.stored(counts.join(highest, "b").select("link", "n", (F.col("n") == F.col("highest")).alias("best")), "links")
 
 
-def _align(shared, common):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        link, count, best = common.value
-        for ids, word, n, table in _texts(batches, Aligner(shared.value), True):
-            size = len(table.n_a)
-            place = np.minimum(np.searchsorted(link, table.link), len(link) - 1)
-            known = link[place] == table.link if len(link) else np.zeros(len(table.link), bool)
-            sums, bests = np.zeros(size, np.int64), np.zeros(size, np.int64)
-            np.add.at(sums, table.link_word[known], count[place[known]])
-            np.add.at(bests, table.link_word[known], best[place[known]])
-            links = np.bincount(table.link_word, minlength=size)
-            rare = pd.Series(table.link[~known]).groupby(table.link_word[~known]).agg(list).to_dict()
-            ends = np.concatenate([[0], np.cumsum(n)])
-
-            def total(per_word):
-                up_to = np.concatenate([[0], np.cumsum(per_word[word])])
-                return up_to[ends[1:]] - up_to[ends[:-1]]
-            words = [word[a:b].tolist() for a, b in zip(ends, ends[1:])]
-            yield pd.DataFrame({
-                "doc_id": ids, "n_a": total(table.n_a), "n_b": total(table.n_b), "n_groups": total(table.n_groups),
-                "n_links": total(links), "groups": [";".join([table.groups[w] for w in x]) for x in words],
-                "n_best": total(bests), "count_sum": total(sums),
-                "rare": [[k for w in x if w in rare for k in rare[w]] for x in words] if rare else [[]] * len(n)})
+def _add_common(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, counts, best = shared.value
+        for batch in batches:
+            column = batch.column(batch.num_columns - 1)
+            link, sizes = column.flatten().to_numpy(), column.value_lengths().to_numpy()
+            place = np.minimum(np.searchsorted(links, link), len(links) - 1)
+            known = links[place] == link if len(links) else np.zeros(len(link), bool)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+
+            def total(values):
+                up_to = np.concatenate([[0], np.cumsum(values)])[ends]
+                return pa.array(np.diff(up_to), pa.int64())
+            rare_ends = np.concatenate([[0], np.cumsum(~known)])[ends]
+            yield pa.RecordBatch.from_arrays([
+                *batch.columns[:-1], total(np.where(known, best[place], 0) if len(links) else known),
+                total(np.where(known, counts[place], 0) if len(links) else known),
+                pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(link[~known], pa.int64()))],
+                [*batch.schema.names[:-1], "n_best", "count_sum", "_rare"])
     return run
 
 
-def align(docs: DataFrame, files: Pair, counts: DataFrame, common: int = COMMON) -> DataFrame:
-    """Alignment of each text, one row a document: doc_id, n_a, n_b, n_groups, n_links, groups, n_best, count_sum, rare.
+def with_link_counts(aligned: DataFrame, counts: DataFrame, common: int = COMMON) -> DataFrame:
+    """Add n_best and count_sum in place of links: how many are the most frequent of their b, and the sum of their counts.
 
-    Side a encodes a space and the text, side b the text, to which it adds the
-    space itself. ``groups`` has the token ids between neighbouring places where
-    both sides end a token, as ``a1,a2|b1;a3|b2,b3``. Links are the pairs of
-    tokens that share a byte; ``counts`` are those of ``link_counts``. The
-    ``common`` most frequent pairs are sent to all tasks; ``n_best`` and
-    ``count_sum`` hold their counts alone until ``with_rare_links`` has added
-    those in ``rare``. Null and empty texts, and texts that a side does not give
-    back byte by byte, have zeros and no groups. Repeated rows each get their
-    own result; other columns are not used.
+    The ``common`` most frequent pairs of ``counts`` are sent to all tasks; only the links of rarer pairs are joined.
     """
-    context = docs.sparkSession.sparkContext
     top = counts.orderBy(F.desc("n"), "link").limit(common).toPandas().sort_values("link")
-    broadcast = context.broadcast((top["link"].to_numpy(np.int64), top["n"].to_numpy(np.int64), top["best"].to_numpy(np.int64)))
-    return corpus.texts(docs).mapInPandas(
-        _align(context.broadcast(files), broadcast),
-        "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long, rare array<long>")
-
-
-def with_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """The rows of ``align`` with the counts of all links, without ``rare``; drop or digest ``groups`` before, it is long."""
-    rows = corpus.stored(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned")
-    rare = (rows.select("_row", F.explode("rare").alias("link")).join(counts, "link").groupBy("_row")
+    shared = aligned.sparkSession.sparkContext.broadcast(tuple(top[c].to_numpy(np.int64) for c in ("link", "n", "best")))
+    rows = aligned.select(*[c for c in aligned.columns if c != "links"], "links")
+    schema = rows.drop("links").schema.add("n_best", "long").add("count_sum", "long").add("_rare", ArrayType(LongType()))
+    rows = corpus.stored(rows.mapInArrow(_add_common(shared), schema).withColumn("_row", F.monotonically_increasing_id()), "counted")
+    rare = (rows.select("_row", F.explode("_rare").alias("link")).join(counts, "link").groupBy("_row")
             .agg(F.sum("n").alias("_sum"), F.count_if("best").alias("_best")))
-    return rows.join(rare, "_row", "left").select(*[
-        (F.col(c) + F.coalesce(more, F.lit(0))).alias(c) if (more := {"n_best": F.col("_best"), "count_sum": F.col("_sum")}.get(c))
-        is not None else F.col(c) for c in aligned.columns if c != "rare"])
+    return (rows.join(rare, "_row", "left").withColumn("n_best", F.col("n_best") + F.coalesce("_best", F.lit(0)))
+            .withColumn("count_sum", F.col("count_sum") + F.coalesce("_sum", F.lit(0))).drop("_row", "_rare", "_best", "_sum"))
 
 
 def read_pair(byte_level: str, sentencepiece: str) -> Pair:
@@ -288,7 +282,7 @@ def run_align(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alignment figures of the stored documents between the 50k byte-level and the 32k SentencePiece vocabulary."""
     docs = corpus.read(spark, tables_dir, "documents")
     files = read_pair(corpus.tokenizer_file("byte_bpe_50k.json"), corpus.tokenizer_file("piece_bpe_32k.model"))
-    counts = link_counts(docs, files)
-    digest = align(docs, files, counts).withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(""))
-    return with_rare_links(digest.drop("groups"), counts).select(
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = corpus.stored(align(docs, files).withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    return with_link_counts(aligned, link_counts(aligned, files)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

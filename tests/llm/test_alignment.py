@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -58,25 +59,24 @@ def expected(texts):
 def test_equals_plain_comparison(spark, documents, small_tables, common):
     texts = ODD + [r["text"] for r in corpus.read(spark, small_tables, "documents").where("doc_id < 150").collect()]
     docs, files = documents(texts), alignment.read_pair(A, B)
-    counts = alignment.link_counts(docs, files)
-    got = {r["doc_id"]: r for r in alignment.with_rare_links(alignment.align(docs, files, counts, common), counts).collect()}
+    aligned = alignment.align(docs, files)
+    counted = alignment.with_link_counts(aligned, alignment.link_counts(aligned, files), common)
+    got = {r["doc_id"]: r for r in counted.collect()}
     for i, row in enumerate(expected(texts)):
         assert tuple(got[i])[1:] == row, texts[i]
 
 
-def test_forgotten_words_are_counted(spark, documents, monkeypatch):
+def test_words_are_forgotten(documents, monkeypatch):
+    files = alignment.read_pair(A, B)
     monkeypatch.setattr(alignment, "REMEMBERED", 5)
     monkeypatch.setattr(alignment, "slices", lambda sizes, limit: ((i, i + 1) for i in range(len(sizes))))
-    files = alignment.read_pair(A, B)
-    table = alignment._count_links(type("Shared", (), {"value": files}))
     texts = ["one two", "two three", "one", "four four"]
-    import pandas as pd
-    parts = pd.concat(table([pd.DataFrame({"doc_id": range(4), "text": texts})]))
-    links = sum(row[3] for row in expected(texts))
-    assert parts["n"].sum() == links and len(parts) > parts["link"].nunique()
+    batch = pd.DataFrame({"doc_id": range(4), "text": texts})
+    got = pd.concat(alignment._align(type("Shared", (), {"value": files}))([batch]))
+    assert got["groups"].tolist() == [row[4] for row in expected(texts)]
 
 
-def test_no_rows(spark, documents):
+def test_no_rows(documents):
     docs, files = documents(["a"]).where("false"), alignment.read_pair(A, B)
-    counts = alignment.link_counts(docs, files)
-    assert alignment.with_rare_links(alignment.align(docs, files, counts), counts).collect() == []
+    aligned = alignment.align(docs, files)
+    assert alignment.with_link_counts(aligned, alignment.link_counts(aligned, files)).collect() == []
