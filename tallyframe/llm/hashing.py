@@ -28,7 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_words(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of each word of one buffer."""
     raw = np.frombuffer(buffer, np.uint8)
     inside = np.flatnonzero(~_SPACE[raw])
@@ -41,7 +41,7 @@ def _hash_words(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(_BYTE[raw[inside]] * powers[place], first)), inside[first]
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
+def pieces(text: bytes) -> Iterator[bytes]:
     """A long text in slices that end at white space, so that no word is cut."""
     at = 0
     while len(text) - at > SLICE_BYTES:
@@ -63,7 +63,7 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
     def close(end: int) -> None:
         if group:
-            found, at = _hash_words(b"\n".join(group))
+            found, at = hash_words(b"\n".join(group))
             ends = np.cumsum([len(t) + 1 for t in group])
             counts[begin:end] = np.diff(np.searchsorted(at, ends), prepend=0)
             hashes.append(found)
@@ -74,7 +74,7 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
             close(i)
             group, size, begin = [], 0, i
         if len(raw) > SLICE_BYTES:
-            parts = [_hash_words(p)[0] for p in _pieces(raw)]
+            parts = [hash_words(p)[0] for p in pieces(raw)]
             counts[i] = sum(map(len, parts))
             hashes += parts
             begin = i + 1
