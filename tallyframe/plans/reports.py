@@ -51,26 +51,26 @@ def summary_parts(customers: DataFrame, purchases: DataFrame, min_items_cap: int
                   assume_unique_ids: bool = False, exact_totals: bool = False) -> DataFrame:
     """The customer summary before typing: id, name, salary, count, total, fewest items.
 
-    With ``exact_totals`` the total is a decimal sum (null when any amount
-    is NaN, flagged by ``total_is_nan``), for reports that print it to a
-    fixed number of decimals.
+    With ``exact_totals`` there is also the total as a decimal sum, for reports
+    that print it to a fixed number of decimals; it is 0 when an amount is NaN,
+    and ``total_is_nan`` says so.
     """
     latest = _customer_rows(customers, assume_unique_ids)
+    totals, exact = [F.sum("trans_total").alias("_sum")], []
     if exact_totals:
         total, has_nan = exact_sum(F.col("trans_total"))
-        totals = [total.alias("_sum"), has_nan.alias("total_is_nan")]
-    else:
-        totals = [F.sum("trans_total").alias("_sum"), F.lit(False).alias("total_is_nan")]
+        totals += [total.alias("_exact"), has_nan.alias("_has_nan")]
+        exact = [F.coalesce("_exact", F.lit(0).cast("decimal(38,6)")).alias("exact_total"),
+                 F.coalesce("_has_nan", F.lit(False)).alias("total_is_nan")]
     per_buyer = purchases.groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("_n"), *totals, F.min("trans_num_items").alias("_min_items"))
     joined = full_outer_with_defaults(latest.select("id", "name", "salary"), per_buyer, "id", "cust_id",
-                                      {"name": "", "_n": 0, "total_is_nan": False})
-    zero = F.lit(0).cast("decimal(38,6)") if exact_totals else F.lit(0.0)
+                                      {"name": "", "_n": 0})
     return joined.select(
         "id", "name",
         F.coalesce(F.col("salary").cast("double"), F.lit(0.0)).alias("salary"),
         F.col("_n").cast("long").alias("num_transactions"),
-        F.coalesce(F.col("_sum"), zero).alias("total_sum"), "total_is_nan",
+        F.coalesce(F.col("_sum"), F.lit(0.0)).alias("total_sum"), *exact,
         F.least(F.coalesce(F.col("_min_items"), F.lit(min_items_cap)), F.lit(min_items_cap))
         .cast("int").alias("min_items"))
 

@@ -13,6 +13,7 @@ shared checkpoint root and refuses to write over an existing folder.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tallyframe.plans import reports
 from tallyframe.plans.sql_common import STRICT_BAND_SQL
 from tallyframe.session import fresh_dir
 from tallyframe.sources import delimited, lines as L
+from tallyframe.sources.publishing import published_folder
 from tallyframe.sources.tables import read_table
 
 
@@ -99,22 +101,23 @@ def write_purchases_delimited(spark: SparkSession, purchases: DataFrame, out_pat
     return delimited.read_lines(spark, out_path)
 
 
-def customer_summary_lines(customers: DataFrame, purchases: DataFrame, min_items_cap: int = 10) -> DataFrame:
-    """customer_summary as report lines with six decimals for amounts.
+def customer_summary_lines(parts: DataFrame) -> DataFrame:
+    """Rows of ``reports.summary_parts`` with exact totals as report lines with six decimals for amounts.
 
     Amounts are summed in decimal so that the sixth decimal is rounded
     half-even from the sum itself, not from a floating-point running total.
     """
-    parts = reports.summary_parts(customers, purchases, min_items_cap, exact_totals=True)
-    total_text = F.when(F.col("total_is_nan"), F.lit("NaN")).otherwise(six_decimals(F.col("total_sum")))
+    total_text = F.when(F.col("total_is_nan"), F.lit("NaN")).otherwise(six_decimals(F.col("exact_total")))
     return parts.select(F.concat_ws(
-        ",", F.coalesce(F.col("id").cast("string"), F.lit("")), F.col("name"), six_decimals(F.col("salary")),
-        F.col("num_transactions").cast("string"), total_text, F.col("min_items").cast("string")).alias("line"))
+        ",", F.coalesce(F.col("id").cast("string"), F.lit("")), delimited.without(F.col("name"), "\n"),
+        six_decimals(F.col("salary")), F.col("num_transactions").cast("string"), total_text,
+        F.col("min_items").cast("string")).alias("line"))
 
 
 def customer_summary_formatted(spark: SparkSession, customers: DataFrame, purchases: DataFrame,
                                out_path: str) -> DataFrame:
-    delimited.write_lines(customer_summary_lines(customers, purchases), out_path)
+    parts = reports.summary_parts(customers, purchases, exact_totals=True)
+    delimited.write_lines(customer_summary_lines(parts), out_path)
     return delimited.read_lines(spark, out_path)
 
 
@@ -128,31 +131,60 @@ def summary_in_text_key_order(spark: SparkSession, summary: DataFrame) -> DataFr
 
 # ---- end-to-end jobs ----------------------------------------------------------
 
-def _stage_one_amounts(spark: SparkSession, path: str, fields: list[tuple[str, str]]) -> DataFrame:
-    """Read back six-decimal stage-one lines by position (NaN amounts allowed)."""
-    raw = delimited.read_lines(spark, path)
+COUNTRY_AMOUNT_FIELDS = [("id", "int"), ("country_code", "int"), ("trans_total", "amount")]
+DEMOGRAPHIC_AMOUNT_FIELDS = [("id", "int"), ("age", "int"), ("gender", "field"), ("trans_total", "amount")]
+COUNTRY_STATS_FIELDS = [("country_code", "int"), ("num_customers", "int"), ("min_trans_total", "amount"),
+                        ("max_trans_total", "amount")]
+AGE_GENDER_STATS_FIELDS = [("age_range", "field"), ("gender", "field"), ("min_trans_total", "amount"),
+                           ("max_trans_total", "amount"), ("avg_trans_total", "amount")]
+TRANSACTION_STATS_FIELDS = [("age_range", "field"), ("gender", "field"), ("min_trans_total", "double"),
+                            ("max_trans_total", "double"), ("avg_trans_total", "double")]
+LEAST_ACTIVE_FIELDS = [("name", "field"), ("trans_count", "int")]
+COUNTRY_COUNT_FIELDS = [("country_code", "int"), ("num_customers", "int")]
+
+
+def _kept(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The rows, computed once and read back, for several readers."""
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _reported(spark: SparkSession, result: DataFrame, fields, out_dir: str, text: str = "report") -> DataFrame:
+    """The result, computed once, and also written as text lines."""
+    rows = _kept(spark, result, f"{out_dir}/rows")
+    delimited.write_lines(delimited.to_lines(rows, fields), f"{out_dir}/{text}")
+    return rows
+
+
+def _through_text(spark: SparkSession, first_stage: DataFrame, fields, path: str) -> DataFrame:
+    """A first stage as the second one sees it: written as text lines and read back by position."""
+    delimited.write_lines(delimited.to_lines(first_stage, fields), path)
     parts = F.split(F.col("line"), ",", -1)
     cols = []
     for i, (name, kind) in enumerate(fields):
         text = F.try_element_at(parts, F.lit(i + 1))
         if kind == "int":
-            cols.append(parse_integer(text, "int").alias(name))
+            text = parse_integer(text, "bigint" if name == "id" else "int")
         elif kind == "amount":
-            cols.append(F.trim(text).try_cast("float").alias(name))
-        elif kind == "text":
-            cols.append(text.alias(name))
-    return raw.select(*cols)
+            text = F.trim(text).try_cast("float")
+        cols.append(text.alias(name))
+    return delimited.read_lines(spark, path).select(*cols)
+
+
+def _positional_pair(spark: SparkSession, customer_lines: DataFrame, purchase_lines: DataFrame, out_dir: str):
+    """Customers and purchases from lines parsed by position; rejected lines are kept beside them."""
+    return [_typed(ingested_table(spark, lines, layout, f"{out_dir}/{name}"), layout)
+            for lines, layout, name in ((customer_lines, L.CUSTOMER_LAYOUT, "customers"),
+                                        (purchase_lines, L.PURCHASE_LAYOUT, "purchases"))]
 
 
 def customer_summary_job(spark: SparkSession, customer_lines: DataFrame, purchase_lines: DataFrame,
                          out_dir: str) -> DataFrame:
     claim_folder(spark, out_dir)
-    customers = _typed(ingested_table(spark, customer_lines, L.CUSTOMER_LAYOUT, f"{out_dir}/customers"),
-                       L.CUSTOMER_LAYOUT)
-    purchases = _typed(ingested_table(spark, purchase_lines, L.PURCHASE_LAYOUT, f"{out_dir}/purchases"),
-                       L.PURCHASE_LAYOUT)
-    delimited.write_lines(customer_summary_lines(customers, purchases), f"{out_dir}/report")
-    return reports.customer_summary(customers, purchases)
+    customers, purchases = _positional_pair(spark, customer_lines, purchase_lines, out_dir)
+    parts = _kept(spark, reports.summary_parts(customers, purchases, exact_totals=True), f"{out_dir}/rows")
+    delimited.write_lines(customer_summary_lines(parts), f"{out_dir}/report")
+    return parts.drop("exact_total", "total_is_nan")
 
 
 def customer_summary_text_job(spark: SparkSession, customers_path: str, purchases_path: str,
@@ -165,50 +197,17 @@ def customer_summary_text_job(spark: SparkSession, customers_path: str, purchase
 def country_stats_job(spark: SparkSession, customer_lines: DataFrame, purchase_lines: DataFrame,
                       out_dir: str) -> DataFrame:
     claim_folder(spark, out_dir)
-    customers = _typed(ingested_table(spark, customer_lines, L.CUSTOMER_LAYOUT, f"{out_dir}/customers"),
-                       L.CUSTOMER_LAYOUT)
-    purchases = _typed(ingested_table(spark, purchase_lines, L.PURCHASE_LAYOUT, f"{out_dir}/purchases"),
-                       L.PURCHASE_LAYOUT)
-    stage_one = reports.customer_country_amount(customers, purchases)
-    stage_one_path = f"{out_dir}/stage_one"
-    delimited.write_lines(delimited.to_lines(stage_one, [("id", "int"), ("country_code", "int"),
-                                                         ("trans_total", "six")]), stage_one_path)
-    reread = _stage_one_amounts(spark, stage_one_path, [("id", "skip"), ("country_code", "int"),
-                                                        ("trans_total", "amount")])
-    result = reports.country_stats(reread)
-    delimited.write_lines(delimited.to_lines(result, [("country_code", "int"), ("num_customers", "int"),
-                                                      ("min_trans_total", "six"), ("max_trans_total", "six")]),
-                          f"{out_dir}/stage_two")
-    return result
+    first = reports.customer_country_amount(*_positional_pair(spark, customer_lines, purchase_lines, out_dir))
+    reread = _through_text(spark, first, COUNTRY_AMOUNT_FIELDS, f"{out_dir}/stage_one")
+    return _reported(spark, reports.country_stats(reread), COUNTRY_STATS_FIELDS, out_dir, "stage_two")
 
 
 def age_gender_customer_stats_job(spark: SparkSession, customer_lines: DataFrame,
                                   purchase_lines: DataFrame, out_dir: str) -> DataFrame:
     claim_folder(spark, out_dir)
-    customers = _typed(ingested_table(spark, customer_lines, L.CUSTOMER_LAYOUT, f"{out_dir}/customers"),
-                       L.CUSTOMER_LAYOUT)
-    purchases = _typed(ingested_table(spark, purchase_lines, L.PURCHASE_LAYOUT, f"{out_dir}/purchases"),
-                       L.PURCHASE_LAYOUT)
-    stage_one = reports.customer_demographic_amount(customers, purchases)
-    stage_one_path = f"{out_dir}/stage_one"
-    delimited.write_lines(delimited.to_lines(stage_one, [("id", "int"), ("age", "int"), ("gender", "text"),
-                                                         ("trans_total", "six")]), stage_one_path)
-    reread = _stage_one_amounts(spark, stage_one_path, [("id", "skip"), ("age", "int"), ("gender", "text"),
-                                                        ("trans_total", "amount")])
-    result = reports.age_gender_customer_stats(reread)
-    delimited.write_lines(delimited.to_lines(result, [("age_range", "text"), ("gender", "text"),
-                                                      ("min_trans_total", "six"), ("max_trans_total", "six"),
-                                                      ("avg_trans_total", "six")]), f"{out_dir}/stage_two")
-    return result
-
-
-def _second_stage(spark: SparkSession, stage_lines: DataFrame, layout, report, fields, out_dir: str) -> DataFrame:
-    claim_folder(spark, out_dir)
-    result = report(ingested_table(spark, stage_lines, layout, f"{out_dir}/lines"))
-    result.write.parquet(f"{out_dir}/rows")
-    result = spark.read.schema(result.schema).parquet(f"{out_dir}/rows")
-    delimited.write_lines(delimited.to_lines(result, fields), f"{out_dir}/report")
-    return result
+    first = reports.customer_demographic_amount(*_positional_pair(spark, customer_lines, purchase_lines, out_dir))
+    reread = _through_text(spark, first, DEMOGRAPHIC_AMOUNT_FIELDS, f"{out_dir}/stage_one")
+    return _reported(spark, reports.age_gender_customer_stats(reread), AGE_GENDER_STATS_FIELDS, out_dir, "stage_two")
 
 
 def country_stats_second_stage(spark: SparkSession, stage_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -217,15 +216,16 @@ def country_stats_second_stage(spark: SparkSession, stage_lines: DataFrame, out_
     ``lines.read_text_lines`` reads such lines from a path. Those that do
     not parse are kept under ``out_dir/lines`` with their file and position.
     """
-    return _second_stage(spark, stage_lines, L.COUNTRY_STAGE_LAYOUT, reports.country_stats, [
-        ("country_code", "int"), ("num_customers", "int"), ("min_trans_total", "six"), ("max_trans_total", "six")], out_dir)
+    claim_folder(spark, out_dir)
+    amounts = ingested_table(spark, stage_lines, L.COUNTRY_STAGE_LAYOUT, f"{out_dir}/lines")
+    return _reported(spark, reports.country_stats(amounts), COUNTRY_STATS_FIELDS, out_dir)
 
 
 def age_gender_stats_second_stage(spark: SparkSession, stage_lines: DataFrame, out_dir: str) -> DataFrame:
     """Age and gender statistics from the lines an earlier first stage left; see country_stats_second_stage."""
-    return _second_stage(spark, stage_lines, L.DEMOGRAPHIC_STAGE_LAYOUT, reports.age_gender_customer_stats, [
-        ("age_range", "text"), ("gender", "text"), ("min_trans_total", "six"), ("max_trans_total", "six"),
-        ("avg_trans_total", "six")], out_dir)
+    claim_folder(spark, out_dir)
+    amounts = ingested_table(spark, stage_lines, L.DEMOGRAPHIC_STAGE_LAYOUT, f"{out_dir}/lines")
+    return _reported(spark, reports.age_gender_customer_stats(amounts), AGE_GENDER_STATS_FIELDS, out_dir)
 
 
 def _lenient_pair(customer_lines: DataFrame, purchase_lines: DataFrame):
@@ -236,31 +236,66 @@ def _lenient_pair(customer_lines: DataFrame, purchase_lines: DataFrame):
 
 def least_active_customers_job(spark: SparkSession, customer_lines: DataFrame, purchase_lines: DataFrame,
                                out_dir: str) -> DataFrame:
-    customers, purchases = _lenient_pair(customer_lines, purchase_lines)
-    result = reports.least_active_customers(customers, purchases)
-    delimited.write_lines(delimited.to_lines(result, [("name", "text"), ("trans_count", "int")]),
-                          f"{out_dir}/report")
-    return result
+    claim_folder(spark, out_dir)
+    result = reports.least_active_customers(*_lenient_pair(customer_lines, purchase_lines))
+    return _reported(spark, result, LEAST_ACTIVE_FIELDS, out_dir)
 
 
 def country_count_outliers_job(spark: SparkSession, customer_lines: DataFrame, out_dir: str,
                                low: int = 2000, high: int = 5000) -> DataFrame:
+    claim_folder(spark, out_dir)
     customers = _typed(L.load_customer_lines_lenient(customer_lines), L.CUSTOMER_LAYOUT)
-    result = reports.country_count_outliers(customers, low, high)
-    delimited.write_lines(delimited.to_lines(result, [("country_code", "int"), ("num_customers", "int")]),
-                          f"{out_dir}/report")
-    return result
+    return _reported(spark, reports.country_count_outliers(customers, low, high), COUNTRY_COUNT_FIELDS, out_dir)
 
 
 def age_gender_transaction_stats_job(spark: SparkSession, customer_lines: DataFrame,
                                      purchase_lines: DataFrame, out_dir: str) -> DataFrame:
-    customers, purchases = _lenient_pair(customer_lines, purchase_lines)
-    result = reports.age_gender_transaction_stats(customers, purchases)
-    delimited.write_lines(delimited.to_lines(result, [("age_range", "text"), ("gender", "text"),
-                                                      ("min_trans_total", "double"),
-                                                      ("max_trans_total", "double"),
-                                                      ("avg_trans_total", "double")]), f"{out_dir}/report")
-    return result
+    claim_folder(spark, out_dir)
+    result = reports.age_gender_transaction_stats(*_lenient_pair(customer_lines, purchase_lines))
+    return _reported(spark, result, TRANSACTION_STATS_FIELDS, out_dir)
+
+
+def all_reports_text_job(spark: SparkSession, customers_path: str, purchases_path: str, out_path: str,
+                         low: int = 2000, high: int = 5000) -> DataFrame:
+    """The whole run, from two paths of text files to six reports, each a folder of text lines below ``out_path``.
+
+    Lines are parsed once by position for three of the reports, and once
+    leniently for the others; both readings, rejected lines with their byte
+    offsets and the first stages of the two-stage reports are kept under
+    ``stages``. The result is the manifest, also written as text: ``report``
+    and ``num_lines`` for each of the six. All of it appears at once when the
+    run is complete: a run that fails leaves no ``out_path``, and one that
+    finds an existing ``out_path`` changes nothing.
+    """
+    with published_folder(spark, out_path) as out:
+        stages = f"{out}/stages"
+        customers, purchases = _positional_pair(spark, L.read_text_lines(spark, customers_path, positions=True),
+                                                L.read_text_lines(spark, purchases_path, positions=True), stages)
+        loaded = _lenient_pair(L.read_text_lines(spark, customers_path, line_sep="\n"),
+                               L.read_text_lines(spark, purchases_path, line_sep="\n"))
+        loaded = [_kept(spark, rows, f"{stages}/{name}_as_loaded") for rows, name in zip(loaded, ("customers", "purchases"))]
+        by_country = _through_text(spark, reports.customer_country_amount(customers, purchases), COUNTRY_AMOUNT_FIELDS,
+                                   f"{stages}/country_amounts")
+        by_person = _through_text(spark, reports.customer_demographic_amount(customers, purchases), DEMOGRAPHIC_AMOUNT_FIELDS,
+                                  f"{stages}/demographic_amounts")
+        texts = {
+            "customer_summary": customer_summary_lines(reports.summary_parts(customers, purchases, exact_totals=True)),
+            "country_stats": delimited.to_lines(reports.country_stats(by_country), COUNTRY_STATS_FIELDS),
+            "age_gender_customer_stats": delimited.to_lines(reports.age_gender_customer_stats(by_person),
+                                                            AGE_GENDER_STATS_FIELDS),
+            "least_active_customers": delimited.to_lines(reports.least_active_customers(*loaded), LEAST_ACTIVE_FIELDS),
+            "country_count_outliers": delimited.to_lines(reports.country_count_outliers(loaded[0], low, high),
+                                                         COUNTRY_COUNT_FIELDS),
+            "age_gender_transaction_stats": delimited.to_lines(reports.age_gender_transaction_stats(*loaded),
+                                                               TRANSACTION_STATS_FIELDS),
+        }
+        for name, lines in texts.items():
+            delimited.write_lines(lines, f"{out}/{name}")
+        counts = [delimited.read_lines(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("num_lines")).select(
+            F.lit(name).alias("report"), "num_lines") for name in texts]
+        delimited.write_lines(delimited.to_lines(reduce(DataFrame.union, counts), [("report", "field"), ("num_lines", "int")]),
+                              f"{out}/manifest")
+    return spark.read.schema("report string, num_lines long").csv(f"{out_path}/manifest")
 
 
 # ---- entry points over stored tables ------------------------------------------

@@ -3,12 +3,16 @@
 Lines are built with column expressions and written with the text writer,
 which by default refuses an existing folder. A text value that contains
 the separator or a line break cannot be written without quoting, so the
-write fails on it instead of producing a line that reads back wrongly.
+write fails on it instead of producing a line that reads back wrongly. For
+exports (``text``) a carriage return is a line break too; jobs, whose lines
+end at newlines only, write it as it is (``field``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +20,28 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numbers import shortest_float_text, six_decimals
 
 
+# Amounts from here on are written with an exponent, as they have too many digits for six decimals.
+LARGE = 1e31
+
+
+def without(c: Column, *marks: str) -> Column:
+    """The text itself; an error if it contains one of ``marks``."""
+    bad = reduce(or_, [c.contains(m) for m in marks])
+    return F.when(bad, F.raise_error(F.concat(F.lit("unquotable text value: "), c))).otherwise(c)
+
+
 def field_text(c: Column, kind: str) -> Column:
     """One field's text; null becomes the empty field."""
     if kind == "float":
         text = shortest_float_text(c)
     elif kind == "six":
         text = six_decimals(c)
+    elif kind == "amount":
+        text = F.when(F.abs(c) >= LARGE, c.cast("string")).otherwise(six_decimals(c))
     elif kind == "text":
-        bad = c.contains(",") | c.contains("\n") | c.contains("\r")
-        text = F.when(bad, F.raise_error(F.concat(F.lit("unquotable text value: "), c))).otherwise(c)
+        text = without(c, ",", "\n", "\r")
+    elif kind == "field":
+        text = without(c, ",", "\n")
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))

@@ -29,27 +29,37 @@ COUNTRY_STAGE_LAYOUT = [("id", "text"), ("country_code", "int"), ("trans_total",
 DEMOGRAPHIC_STAGE_LAYOUT = [("id", "text"), ("age", "int"), ("gender", "text"), ("trans_total", "double")]
 
 
-def read_text_lines(spark, path: str, positions: bool = False) -> DataFrame:
+def read_text_lines(spark, path: str, positions: bool = False, line_sep: str | None = None) -> DataFrame:
     """Delivered text files as (file, line_no, line) rows; ``file`` is the file's name.
 
     Spark's text reader splits files across tasks and does not number lines.
     With ``positions``, ``line_no`` is the byte offset at which the line
-    begins in its file, else null; lines then end at newlines only. Offsets are summed within each block of a
-    file that a task reads, and then over the blocks before it.
+    begins in its file, else null; lines then end at newlines only, else at ``line_sep``
+    or any line end. Offsets are summed within each block of a file that a
+    task reads, and then over the blocks before it. The reader drops a byte
+    order mark; a file that is three bytes longer than its lines had one, and
+    its first line gets the mark back.
     """
     if not positions:
-        return spark.read.text(path).select(F.col("_metadata.file_name").alias("file"), F.lit(None).cast("long").alias("line_no"),
-                            F.col("value").alias("line"))
+        return spark.read.text(path, lineSep=line_sep).select(
+            F.col("_metadata.file_name").alias("file"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"),
-        (F.octet_length("value") + 1).alias("_bytes"), F.col("value").alias("line"))
+        F.col("_metadata.file_block_start").alias("_block"), F.col("_metadata.file_size").alias("_size"),
+        F.monotonically_increasing_id().alias("_row"), (F.octet_length("value") + 1).alias("_bytes"),
+        F.col("value").alias("line"))
     in_file, in_block = Window.partitionBy("_path").orderBy("_block"), Window.partitionBy("_path", "_block").orderBy("_row")
-    blocks = lines.groupBy("_path", "_block").agg(F.sum("_bytes").alias("_bytes")).select(
-        "_path", "_block", (F.sum("_bytes").over(in_file) - F.col("_bytes")).alias("_begin"))
+    missing = F.max("_size").over(Window.partitionBy("_path")) - F.sum("_bytes").over(Window.partitionBy("_path"))
+    blocks = lines.groupBy("_path", "_block").agg(F.sum("_bytes").alias("_bytes"), F.max("_size").alias("_size")).select(
+        "_path", "_block", (F.sum("_bytes").over(in_file) - F.col("_bytes")).alias("_begin"),
+        # The last line may have no newline, which was counted.
+        missing.isin(2, 3).alias("_marked"))
     within = lines.withColumn("_before", F.sum("_bytes").over(in_block) - F.col("_bytes"))
+    begin = F.col("_begin") + F.col("_before")
+    first = F.col("_marked") & (begin == 0)
     return within.join(blocks, ["_path", "_block"]).select(
-        "file", (F.col("_begin") + F.col("_before")).alias("line_no"), "line")
+        "file", F.when(F.col("_marked") & (begin > 0), begin + 3).otherwise(begin).alias("line_no"),
+        F.when(first, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))
 
 
 def without_carriage_return(line: Column) -> Column:
