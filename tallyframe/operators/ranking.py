@@ -75,3 +75,32 @@ def global_positions(spark: SparkSession, df: DataFrame, order: Sequence[Column]
     return (ordered.join(F.broadcast(offsets), "_pid")
             .withColumn(pos_col, (F.col("_off") + F.col("_local") + 1).cast("long"))
             .drop("_pid", "_mid", "_local", "_off"))
+
+
+def share_bounds(spark: SparkSession, df: DataFrame, group: str, value: str, shares: int) -> dict:
+    """Per group, the exact values at positions ceil(k n / shares) of its n rows in ascending order, k from 1 to shares - 1.
+
+    A value is above the k-th bound if at least k / shares of the group's rows
+    are smaller. Rows are first counted by value, so that ties are one row;
+    the counts are dealt out by ranges of values and summed up within each
+    range, with a table of one row per range and group to begin from.
+    """
+    from tallyframe.session import checkpoint_root
+
+    checkpoint_root(spark)
+    counted = (df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(group, value)
+               .withColumn("_range", F.spark_partition_id()).checkpoint())
+    ranges = counted.groupBy(group, "_range").agg(F.sum("_n").alias("_in_range"))
+    before = Window.partitionBy(group).orderBy("_range")
+    ranges = ranges.select(group, "_range", (F.sum("_in_range").over(before) - F.col("_in_range")).alias("_before"),
+                           F.sum("_in_range").over(Window.partitionBy(group)).alias("_all"))
+    up_to = F.col("_before") + F.sum("_n").over(Window.partitionBy(group, "_range").orderBy(value))
+    placed = counted.join(F.broadcast(ranges), [group, "_range"]).withColumn("_up_to", up_to)
+    # As many bounds lie at or before a position as its share of the rows has whole parts.
+    low, high = (F.expr(f"{rows} * {shares} div _all") for rows in ("(_up_to - _n)", "_up_to"))
+    rows = (placed.select(group, value, low.alias("_low"), F.least(high, F.lit(shares - 1)).alias("_high")).where("_low < _high")
+            .select(group, F.explode(F.sequence(F.col("_low") + 1, F.col("_high"))).alias("_k"), value))
+    bounds: dict = {}
+    for key, _, bound in sorted(rows.collect(), key=lambda r: r[1]):
+        bounds.setdefault(key, []).append(bound)
+    return bounds

@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck, tables_dir
 
-MODULES = ["reports", "text_jobs", "spending", "quality", "rankings", "building_blocks"]
+MODULES = ["reports", "text_jobs", "spending", "quality", "rankings", "building_blocks", "history", "sales", "segments"]
 
 
 def _cases():
