@@ -153,8 +153,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
     Equal sets are compared once. The rest is linked in turns: while keys hold
     many documents of different components, each document is compared with
-    one centre, which joins large groups of copies at a linear price; what is
-    still apart then is compared in full, so no link is lost.
+    one centre, which joins large groups of copies at a linear price. Once
+    that links few of them, what is still apart is compared in full. A pair at
+    a similarity of exactly 0.8 shares no key, and can stay apart, once in about
+    40,000 times; above that the odds are smaller.
     """
     marks = corpus.stored(signatures(docs, words), "signatures")
     linkable = marks.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -177,12 +179,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         mixed = each.groupBy("key").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("inner"),
                                         F.count(F.lit(1)).alias("parts")).where("parts > 1")
         state = corpus.stored(state.join(mixed.select("key", "rows", "inner"), "key"), "open")
-        rows, pairs = state.agg(F.count(F.lit(1)), F.sum((F.col("rows") - F.col("inner") / F.col("rows")) / 2)).first()
+        rows, pairs, apart = state.agg(F.count(F.lit(1)), F.sum((F.col("rows") - F.col("inner") / F.col("rows")) / 2),
+                                       F.approx_count_distinct("doc_id")).first()
         if not rows:
             break
-        last = pairs <= 20 * rows or found < rows // 50
+        last = pairs <= 2 * rows or found < apart // 50
         if last:
-            marked = texts.mapInPandas(_long_signatures(words), "doc_id long, bits array<long>")
+            marked = texts.join(state.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(
+                _long_signatures(words), "doc_id long, bits array<long>")
         pair = _all_pairs(state, marked, similarity) if last else _centres(state, turn)
         new = corpus.stored(_confirmed(pair, texts, words, similarity), "confirmed")
         found = new.count()
