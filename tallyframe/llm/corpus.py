@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.session import fresh_dir
@@ -35,14 +35,18 @@ def id_remainder(divisor: int):
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def drawn(name: str, share: Column | float) -> Column:
+    """Whether the hash of a row's id and ``name`` lies in the lowest ``share`` of all 64-bit values."""
+    return F.xxhash64("doc_id", F.lit(name)).cast("double") / 2.0**64 + 0.5 < share
+
+
 def labelled_sample(docs: DataFrame, rows: int) -> DataFrame:
     """At most about ``rows`` rows, those with the smallest hash of the id.
 
     Only the ids are counted first, so the texts of other documents never move.
     """
     total = docs.agg(F.count(F.lit(1))).first()[0]
-    share = min(1.0, rows / max(total, 1))
-    return docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs if total <= rows else docs.where(drawn("sample", rows / total))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -139,8 +139,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
     if len(counts) < 2:
         return {"always": float(next(iter(counts), 1))}
     share = {k: min(1.0, SAMPLE_ROWS / 2 / n) for k, n in counts.items()}
-    wanted = F.when(F.col("quality") == 1, share[1]).otherwise(share[0]) * 1_000_000
-    known = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < wanted)
+    wanted = F.when(F.col("quality") == 1, share[1]).otherwise(share[0])
+    known = known.where((wanted == 1) | corpus.drawn("quality", wanted))
 
     def observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -154,6 +154,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
 
     rows = corpus.texts(docs).join(F.broadcast(known), "doc_id").mapInPandas(
         observed, "doc_id long, quality int, x binary, lengths binary").collect()
+    if len({r["quality"] for r in rows}) < 2:
+        return {"always": float(rows[0]["quality"] if rows else 1)}
     rows.sort(key=lambda r: (r["doc_id"], r["x"]))
 
     def joined(chosen: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -172,8 +174,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
 def quality(docs: DataFrame, model: dict) -> DataFrame:
     """doc_id, score (0 to 1, higher is better) and predicted (1 from a score of 0.3 on) for each row.
 
-    An empty or null text is one empty line. If the labels were all alike,
-    every score is that label (1 without labels).
+    An empty or null text is one empty line. If the labelled documents were all
+    alike, every score is that label (1 without any).
     """
     texts = corpus.texts(docs)
     if "always" in model:

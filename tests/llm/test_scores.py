@@ -28,3 +28,11 @@ def test_odd_texts_and_one_kind_of_label(spark, documents):
         assert {r["score"] for r in toxicity.toxicity(docs, some).collect()} == {0.0}
     mixed = spark.createDataFrame([(0, 0), (1, 0), (3, 1), (4, 1)], "doc_id long, quality int")
     assert quality.quality(docs, quality.fit(docs, mixed)).where("score BETWEEN 0 AND 1").count() == 5
+
+
+def test_a_sample_of_billions_is_not_empty(spark):
+    ids = spark.range(1_000_000).withColumnRenamed("id", "doc_id")
+    assert 900 < ids.where(corpus.drawn("sample", 1e-3)).count() < 1100
+    assert corpus.labelled_sample(ids, 1).count() < 12
+    millionths = [ids.where(corpus.drawn(f"sample{i}", 4e-7)).count() for i in range(12)]
+    assert 0 < sum(millionths) < 20
