@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import corpus, decontamination, near_duplicates, passages, pieces, quality
 
+# Near duplicates share about 0.8 of their shingles or more; of a copy, at least this part is repeated.
+MOST_REPEATED = 0.75
 
-def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents whose id ``rejected`` does not return; those without an id have one of their own meanwhile."""
-    unnamed = docs.where("doc_id IS NULL").withColumn("doc_id", F.lit(1 << 62) + F.monotonically_increasing_id())
-    keyed = docs.where("doc_id IS NOT NULL").withColumn("_named", F.lit(True)).union(
-        corpus.stored(unnamed, "unnamed").withColumn("_named", F.lit(False)))
-    kept = keyed.join(rejected(keyed.select(docs.columns)).select("doc_id").distinct(), "doc_id", "left_anti")
-    return kept.withColumn("doc_id", F.when(F.col("_named"), F.col("doc_id"))).select(docs.columns)
+
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame], by_id: bool = False) -> DataFrame:
+    """The rows whose number ``rejected`` does not return; it gets the texts, with the number as doc_id.
+
+    Rows are told apart by number, not by id, so repeated and missing ids do
+    not matter, and all their columns are in one, so that no name can clash.
+    With ``by_id``, numbers rise with the ids, rows without one coming last.
+    """
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
+    if by_id:
+        order = [F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text")]
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = corpus.stored(rows.withColumn("number", F.monotonically_increasing_id()), "rows")
+    gone = rejected(rows.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number")).distinct()
+    return rows.join(gone, "number", "left_anti").select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,14 +40,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return _without(docs, lambda d: quality.quality(d, model).where("predicted = 0"))
 
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
-    return _without(docs, lambda d: near_duplicates.near_duplicates(d).where("NOT kept"))
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without passages that earlier ones have; one that is mostly repeated is left to the next stage whole."""
+    return passages.without_repeated_passages(docs, most=MOST_REPEATED)
 
 
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that earlier ones have; whole copies are gone by then, so none is spared."""
-    return passages.without_repeated_passages(docs)
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, that with the smallest id."""
+    return _without(docs, lambda d: near_duplicates.near_duplicates(d).where("NOT kept"), by_id=True)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,8 +63,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality", keep_good_quality),
-    ("near_duplicates", keep_one_of_near_duplicates),
     ("passages", remove_repeated_passages),
+    ("near_duplicates", keep_one_of_near_duplicates),
     ("decontamination", remove_benchmark_leaks),
     ("encoding", encode),
 ]
