@@ -23,7 +23,7 @@ def test_stages(spark, small_tables):
             kept = {r["doc_id"] for r in docs.select("doc_id").collect()}
             assert len(bad & kept) <= 0.1 * len(bad)
             assert len(kept & good) >= 0.98 * len(good)
-    assert sizes[0] > sizes[1] > sizes[2] == sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
+    assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
     library = sentencepiece.SentencePieceProcessor(model_file=corpus.tokenizer_file("piece_bpe_32k.model"))
     assert all(library.encode(r["decoded"]) == r["ids"] for r in docs.collect())
 
@@ -53,3 +53,19 @@ def test_documents_without_an_id_are_searched_too(spark, documents, small_tables
         [(7, copy), (0, item), (0, "Something else.")])
     docs = corpus_pipeline.remove_benchmark_leaks(spark, docs, small_tables)
     assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [(0, "Something else."), (7, copy)]
+
+
+def test_rows_with_the_same_id_are_judged_alone(spark, documents, small_tables):
+    copy, other = (" ".join(f"{word}{i}" for i in range(60)) for word in ("copy", "other"))
+    docs = documents([copy, copy, copy, other], [3, 5, 5, 5]).withColumnsRenamed({"key": "number", "hash": "row"})
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.remove_benchmark_leaks):
+        docs = stage(spark, docs, small_tables)
+        assert docs.columns[-2:] == ["number", "row"]
+        assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [(3, copy), (5, other)]
+
+
+def test_no_documents(spark, documents, small_tables):
+    docs = documents(["a"]).where("false")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = corpus.stored(stage(spark, docs, small_tables), name)
+    assert docs.count() == 0
