@@ -25,7 +25,9 @@ from tallyframe.llm.hashing import hash_words, mix, pieces, slices
 # Bits that mark the frequent phrases of one length, 2 for each; a power of two.
 BITS = 1 << 26
 # Characters whose words are in memory at once, unless one text is longer.
-CHARACTERS = 8_000_000
+CHARACTERS = 2_000_000
+# Occurrences that are joined at once, unless one text has more.
+WORDS = 1_000_000
 
 # Pieces end at these marks and at line ends; A-Z count as a-z.
 _CHARACTERS = bytes.maketrans(b".,;:!?ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n\n\n\n\n\nabcdefghijklmnopqrstuvwxyz")
@@ -109,27 +111,29 @@ def _words(shared):
     return run
 
 
-def _neighbours(batch: pa.RecordBatch):
+def _neighbours(batches: Iterator[pa.RecordBatch]):
     """Join each occurrence with the next one if that begins a word later: places, documents, both phrases and the new one."""
-    gap, gram = (c.flatten().to_numpy() for c in batch.columns)
-    row = np.repeat(np.arange(batch.num_rows), batch.column(0).value_lengths().to_numpy())
-    at = np.flatnonzero((gap[1:] == 1) & (row[1:] == row[:-1]))
-    gram = gram.view(np.uint64)
-    left, right = gram[at], gram[at + 1]
-    return np.cumsum(gap, dtype=np.int64)[at], row[at], left, right, mix(mix(left * _MULTIPLIER) + right)
+    for batch in batches:
+        sizes = batch.column(0).value_lengths().to_numpy()
+        for lo, hi in slices(sizes.tolist(), WORDS):
+            gap, gram = (c.slice(lo, hi - lo).flatten().to_numpy() for c in batch.columns)
+            row = np.repeat(np.arange(hi - lo), sizes[lo:hi])
+            at = np.flatnonzero((gap[1:] == 1) & (row[1:] == row[:-1]))
+            gram = gram.view(np.uint64)
+            left, right = gram[at], gram[at + 1]
+            yield np.cumsum(gap, dtype=np.int64)[at], row[at], left, right, mix(mix(left * _MULTIPLIER) + right)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        gram, n = np.unique(_neighbours(batch)[-1], return_counts=True)
+    for *_, key in _neighbours(batches):
+        gram, n = np.unique(key, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
 
 
 def _parts(shared):
     """Both phrases of which each frequent one consists."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *_, left, right, key = _neighbours(batch)
+        for *_, left, right, key in _neighbours(batches):
             kept = np.flatnonzero(_may_be_frequent(shared.value, key))
             gram, first = np.unique(key[kept], return_index=True)
             yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (gram, left[kept][first], right[kept][first])],
@@ -140,8 +144,7 @@ def _parts(shared):
 def _longer(shared):
     """The relation of frequent phrases that are one word longer."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place, row, _, _, key = _neighbours(batch)
+        for place, row, _, _, key in _neighbours(batches):
             kept = _may_be_frequent(shared.value, key)
             yield _relation(place[kept], row[kept], key[kept])
     return run
