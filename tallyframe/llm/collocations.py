@@ -131,12 +131,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parts(shared):
-    """Both phrases of which each frequent one consists."""
+    """Both phrases of which each frequent one consists, once a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.uint64)
         for *_, left, right, key in _neighbours(batches):
             kept = np.flatnonzero(_may_be_frequent(shared.value, key))
             gram, first = np.unique(key[kept], return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (gram, left[kept][first], right[kept][first])],
+            new = ~np.isin(gram, seen, assume_unique=True)
+            gram, first = gram[new], kept[first[new]]
+            seen = gram if len(seen) > WORDS else np.concatenate([seen, gram])
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (gram, left[first], right[first])],
                                              ["gram", "left", "right"])
     return run
 
