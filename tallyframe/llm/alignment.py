@@ -29,7 +29,9 @@ from tallyframe.llm.byte_pairs import byte_letters
 from tallyframe.llm.hashing import slices
 
 # Bytes of distinct words that a task remembers at once; it starts anew beyond that.
-REMEMBERED = 20_000_000
+REMEMBERED = 6_000_000
+# Characters whose words are in memory at once, unless one text is longer.
+CHARACTERS = 500_000
 # Characters of new words that the libraries encode in one call.
 TOGETHER = 10_000
 # Token pairs whose counts every task gets; the counts of all others are joined.
@@ -170,7 +172,7 @@ def _align(shared):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner, known, table, size = Aligner(shared.value), {}, Words(), 0
         for batch in batches:
-            for lo, hi in slices(batch["text"].str.len().tolist(), 2_000_000):
+            for lo, hi in slices(batch["text"].str.len().tolist(), CHARACTERS):
                 texts = [_WORDS(" " + t) if t else [] for t in batch["text"].iloc[lo:hi]]
                 if size > REMEMBERED:
                     known, table, size = {}, Words(), 0
