@@ -58,10 +58,10 @@ def approx_heavy_hitters(purchases: DataFrame, min_share: float = 0.01, max_erro
 
 
 def approx_distinct_names(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    rolled = customers.rollup("country_code").agg(
-        F.grouping_id().alias("_gid"), F.approx_count_distinct("name", rsd).cast("long").alias("approx_names"))
-    return rolled.select(F.when(F.col("_gid") == 0, 1).otherwise(0).cast("int").alias("level"),
-                         "country_code", "approx_names")
+    """Distinct names per country (level 1) and of all customers (level 0); that row is there without customers too."""
+    names = F.approx_count_distinct("name", rsd).cast("long").alias("approx_names")
+    countries = customers.groupBy("country_code").agg(names).select(F.lit(1).alias("level"), "country_code", "approx_names")
+    return countries.union(customers.agg(names).select(F.lit(0), F.lit(None).cast("int"), "approx_names"))
 
 
 def sample_purchases(purchases: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
@@ -79,25 +79,24 @@ def sample_purchases(purchases: DataFrame, fraction: float = 0.01, seed: int = 1
 def sampled_age_gender_stats(customers: DataFrame, purchases_with_identity: DataFrame,
                              fraction: float = 0.05, seed: int = 17, typical_low: float = 10.0,
                              typical_high: float = 1000.0) -> DataFrame:
-    """Mean amount and pair count per catch-all age band and gender, from a sample.
+    """Mean amount and pair count per catch-all age band and gender, from a sample of the purchases with an amount.
 
     Purchases with an amount inside the typical range [typical_low,
     typical_high] are kept with probability ``fraction`` (a repeatable draw
     per stored row) and weigh 1 / fraction; the rare amounts outside it
-    (refunds, zeros, very large purchases, NaN) are all kept and weigh 1, so a
+    (refunds, zeros, very large purchases) are all kept and weigh 1, so a
     single extreme amount cannot swing the estimate. The sample is taken in
     the scan and added up by buyer before it meets the customers.
     """
-    amount = F.col("trans_total")
-    typical = F.coalesce(amount.between(typical_low, typical_high), amount.isNull())
+    amount = nan_to_null(F.col("trans_total")).cast("double")
+    typical = amount.between(typical_low, typical_high)
     draw = uniform01(seed, "sample", *[F.col(c) for c in ROW_IDENTITY])
-    finite = nan_to_null(amount).cast("double")
     weight = F.when(typical, 1.0 / fraction).otherwise(1.0)
-    per_buyer = (purchases_with_identity.where(F.col("cust_id").isNotNull() & (~typical | (draw < fraction)))
-                 .groupBy("cust_id").agg(F.sum(weight).alias("_rows"), F.sum(weight * finite).alias("_sum"),
-                                         F.sum(F.when(finite.isNotNull(), weight)).alias("_finite")))
+    chosen = F.col("cust_id").isNotNull() & amount.isNotNull() & (~typical | (draw < fraction))
+    per_buyer = (purchases_with_identity.where(chosen)
+                 .groupBy("cust_id").agg(F.sum(weight).alias("_rows"), F.sum(weight * amount).alias("_sum")))
     return _with_age_and_gender(customers, per_buyer).groupBy("age_range", "gender").agg(
-        (F.sum("_sum") / F.sum("_finite")).alias("est_avg"), F.sum("_rows").alias("est_count"))
+        (F.sum("_sum") / F.sum("_rows")).alias("est_avg"), F.sum("_rows").alias("est_count"))
 
 
 def run_approx_buyers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:

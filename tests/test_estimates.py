@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from tallyframe import schemas
 from tallyframe.plans import approximate
 from tallyframe.plans.sql_common import CATCH_ALL_BAND_SQL, DISTINCT_PURCHASES_CTE, LATEST_CTE
 from tests.conftest import duck, tables_dir
@@ -98,8 +99,8 @@ def test_sampled_stats_close_on_large_groups(spark):
     folder = tables_dir("sf0.1")
     band = CATCH_ALL_BAND_SQL.format(a="c.age")
     exact = {(a, g): (avg, cnt) for a, g, avg, cnt in duck(folder).execute(f"""
-        SELECT {band}, c.gender, avg(CASE WHEN NOT isnan(p.trans_total) THEN p.trans_total END), count(*)
-        FROM customers c JOIN purchases p ON c.id = p.cust_id GROUP BY 1, 2""").fetchall()}
+        SELECT {band}, c.gender, avg(p.trans_total), count(*)
+        FROM customers c JOIN purchases p ON c.id = p.cust_id WHERE NOT isnan(p.trans_total) GROUP BY 1, 2""").fetchall()}
     got = approximate.run_sampled_age_gender_stats(spark, folder).collect()
     assert {(r[0], r[1]) for r in got} <= set(exact)
     large = [r for r in got if exact[(r[0], r[1])][1] >= 20000]
@@ -109,3 +110,16 @@ def test_sampled_stats_close_on_large_groups(spark):
         avg, cnt = exact[(r[0], r[1])]
         assert abs(r["est_avg"] - avg) <= 0.05 * abs(avg)
         assert abs(r["est_count"] - cnt) <= 4 * math.sqrt(cnt * (1 - f) / f)
+
+
+def test_purchases_without_an_amount_are_not_counted(spark):
+    customers = spark.createDataFrame([(1, "A", 20, "male", 1, 1.0)], schemas.CUSTOMERS)
+    rows = [(i, 1, amount, "f", i) for i, amount in enumerate([20.0, None, float("nan")] * 2000)]
+    purchases = spark.createDataFrame(rows, "trans_id long, cust_id long, trans_total float, _row_file string, _row_index long")
+    got = approximate.sampled_age_gender_stats(customers, purchases).first()
+    assert abs(got["est_count"] - 2000) <= 4 * math.sqrt(2000 * 0.95 / 0.05) and got["est_avg"] == 20.0
+
+
+def test_total_of_no_names(spark):
+    empty = spark.createDataFrame([], schemas.CUSTOMERS)
+    assert [tuple(r) for r in approximate.approx_distinct_names(empty).collect()] == [(0, None, 0)]
