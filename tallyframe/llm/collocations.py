@@ -125,24 +125,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]):
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for *_, key in _neighbours(batches):
-        gram, n = np.unique(key, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
-
-
-def _parts(shared):
-    """Both phrases of which each frequent one consists, once a task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.uint64)
-        for *_, left, right, key in _neighbours(batches):
-            kept = np.flatnonzero(_may_be_frequent(shared.value, key))
-            gram, first = np.unique(key[kept], return_index=True)
-            new = ~np.isin(gram, seen, assume_unique=True)
-            gram, first = gram[new], kept[first[new]]
-            seen = gram if len(seen) > WORDS else np.concatenate([seen, gram])
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (gram, left[first], right[first])],
-                                             ["gram", "left", "right"])
-    return run
+    """How often each phrase occurs, with both phrases of which it consists."""
+    for *_, left, right, key in _neighbours(batches):
+        gram, first, n = np.unique(key, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (gram, left[first], right[first], n)],
+                                         ["gram", "left", "right", "n"])
 
 
 def _longer(shared):
@@ -170,13 +157,12 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
         bits = context.broadcast(_bits(frequent))
         relation = corpus.stored(texts.mapInArrow(_words(bits), _RELATION) if relation is None
                                  else relation.mapInArrow(_longer(bits), _RELATION), f"occurrences{length - 1}")
-        counts = corpus.stored(relation.mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-                               .where(F.col("n") >= least), "counts")
-        parts = (relation.mapInArrow(_parts(context.broadcast(_bits(counts))), "gram long, left long, right long")
-                 .groupBy("gram").agg(F.min("left").alias("left"), F.min("right").alias("right")))
+        keys = ["gram", "left", "right"]
+        counts = (relation.mapInArrow(_count, "gram long, left long, right long, n long")
+                  .groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
         left = frequent.select(F.col("gram").alias("left"), "lang", "words")
         right = frequent.select(F.col("gram").alias("right"), F.slice("words", -1, 1).alias("last"))
-        frequent = corpus.stored(counts.join(parts, "gram").join(left, "left").join(right, "right")
+        frequent = corpus.stored(counts.join(left, "left").join(right, "right")
                                  .select("gram", "lang", F.concat("words", "last").alias("words"), "n"), "phrases")
         found = found.union(frequent)
     return found.drop("gram"), totals
