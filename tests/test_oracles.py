@@ -6,7 +6,8 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck, tables_dir
 
-MODULES = ["reports", "text_jobs", "spending", "quality", "rankings", "building_blocks", "history", "sales", "segments"]
+MODULES = ["reports", "text_jobs", "spending", "quality", "rankings", "building_blocks", "history", "sales", "segments",
+           "activity"]
 
 
 def _cases():
