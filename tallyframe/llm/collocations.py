@@ -68,12 +68,22 @@ def _occurrences(batches: Iterator[pa.RecordBatch]):
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for languages, raw, text, start, _, key in _occurrences(batches):
-        gram, first, n = np.unique(key, return_index=True, return_counts=True)
+        _, first, n = np.unique(key, return_index=True, return_counts=True)
         after = np.append(start, len(raw))[first + 1]
         words = [raw[a:b].rstrip(b" \t\n\v\f\r").decode("utf-8", "replace") for a, b in zip(start[first].tolist(), after.tolist())]
         yield pa.RecordBatch.from_arrays(
             [pa.array([languages[t] for t in text[first].tolist()], pa.string()), pa.array(words, pa.string()),
-             pa.array(gram.view(np.int64)), pa.array(n, pa.int64())], ["lang", "word", "gram", "n"])
+             pa.array(n, pa.int64())], ["lang", "word", "n"])
+
+
+def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the keys of counted words; they follow from the words, so counting need not shuffle them."""
+    for batch in batches:
+        languages, words = (batch.column(i).to_pylist() for i in (0, 1))
+        if words:
+            language = np.array([_language(x) for x in languages], np.uint64)
+            gram = mix(hash_words("\n".join(words).encode())[0] + language)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gram.view(np.int64))], ["lang", "word", "n", "gram"])
 
 
 def _bits(frequent: DataFrame) -> np.ndarray:
@@ -121,15 +131,27 @@ def _neighbours(batches: Iterator[pa.RecordBatch]):
             at = np.flatnonzero((gap[1:] == 1) & (row[1:] == row[:-1]))
             gram = gram.view(np.uint64)
             left, right = gram[at], gram[at + 1]
-            yield np.cumsum(gap, dtype=np.int64)[at], row[at], left, right, mix(mix(left * _MULTIPLIER) + right)
+            yield np.cumsum(gap, dtype=np.int64)[at], row[at], left, right, _joined(left, right)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each phrase occurs, with both phrases of which it consists."""
+    """How often each phrase occurs, told by the two phrases of which it consists."""
     for *_, left, right, key in _neighbours(batches):
-        gram, first, n = np.unique(key, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (gram, left[first], right[first], n)],
-                                         ["gram", "left", "right", "n"])
+        _, first, n = np.unique(key, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (left[first], right[first], n)], ["left", "right", "n"])
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The key of the phrase that two overlapping or neighbouring phrases make."""
+    return mix(mix(left * _MULTIPLIER) + right)
+
+
+def _phrase_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the keys of counted phrases, which follow from their parts."""
+    for batch in batches:
+        left, right = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_joined(left, right).view(np.int64))],
+                                         ["left", "right", "n", "gram"])
 
 
 def _longer(shared):
@@ -148,18 +170,20 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = corpus.stored(texts.mapInArrow(_count_words, "lang string, word string, gram long, n long")
-                            .groupBy("lang", "word", "gram").agg(F.sum("n").alias("n")), "words")
+    counted = corpus.stored(texts.mapInArrow(_count_words, "lang string, word string, n long")
+                            .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = corpus.stored(counted.where(F.col("n") >= least).select("gram", "lang", F.array("word").alias("words"), "n"), "phrases")
+    frequent = corpus.stored(counted.where(F.col("n") >= least)
+                             .mapInArrow(_word_keys, "lang string, word string, n long, gram long")
+                             .select("gram", "lang", F.array("word").alias("words"), "n"), "phrases")
     found, relation = frequent, None
     for length in range(2, longest + 1):
         bits = context.broadcast(_bits(frequent))
         relation = corpus.stored(texts.mapInArrow(_words(bits), _RELATION) if relation is None
                                  else relation.mapInArrow(_longer(bits), _RELATION), f"occurrences{length - 1}")
-        keys = ["gram", "left", "right"]
-        counts = (relation.mapInArrow(_count, "gram long, left long, right long, n long")
-                  .groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        counts = (relation.mapInArrow(_count, "left long, right long, n long")
+                  .groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                  .mapInArrow(_phrase_keys, "left long, right long, n long, gram long"))
         left = frequent.select(F.col("gram").alias("left"), "lang", "words")
         right = frequent.select(F.col("gram").alias("right"), F.slice("words", -1, 1).alias("last"))
         frequent = corpus.stored(counts.join(left, "left").join(right, "right")

@@ -61,10 +61,18 @@ def test_slices_of_a_batch_do_not_matter(monkeypatch):
     monkeypatch.setattr(collocations, "CHARACTERS", 100)
     parts = pa.Table.from_batches(collocations._count_words([batch])).to_pandas()
     assert len(parts) > len(whole)
-    keys = ["lang", "word", "gram"]
+    keys = ["lang", "word"]
     assert parts.groupby(keys)["n"].sum().equals(whole.groupby(keys)["n"].sum())
 
 
+def test_counted_words_get_the_keys_they_have_in_texts():
+    texts = ["One two, é😀 three\nfour", "", "two\x1cx \u00a0 ONE\u2028a\t\ud83d", "." * 9 + "x" * 5000]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de", "und", "en"], "text": [t.encode("utf-8", "replace").decode() for t in texts]})
+    in_texts = [key for *_, key in collocations._occurrences([batch])]
+    keyed = pa.Table.from_batches(collocations._word_keys(collocations._count_words([batch])))
+    assert sorted(keyed["gram"].to_pylist()) == sorted({int(k) for keys in in_texts for k in keys.view("int64")})
+
+
 def test_nothing_frequent_and_no_rows(documents):
     assert collocations.collocations(documents(["a b c", "a b"])).collect() == []
     assert collocations.collocations(documents(["a"]).where("false")).collect() == []
