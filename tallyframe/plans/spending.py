@@ -9,7 +9,7 @@ meets the customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.bands import age_band_strict
@@ -162,17 +162,16 @@ def amount_outliers_by_country(customers: DataFrame, purchases: DataFrame, z_lim
     """Purchases more than ``z_limit`` population deviations from their country's mean.
 
     Country statistics come from per-buyer partial moments merged exactly
-    (count, mean and sum of squared deviations). Before purchases are
-    matched to countries, every amount that is an inlier for all countries
-    at once is dropped with two scalar bounds, so only candidate rows take
-    part in the join (they are few unless countries' ranges do not overlap;
-    then adaptive execution splits a skewed join partition).
+    (count, mean and sum of squared deviations). Only buyers whose least or
+    greatest amount is an outlier in their own country have any, so only their
+    purchases are matched. Amounts that are inliers for all countries at once
+    are dropped before that.
     """
     d = distinct_purchases(purchases).where(F.col("cust_id").isNotNull()).select(
         "trans_id", "cust_id", _finite().alias("amount")).where(F.col("amount").isNotNull())
     per_buyer = d.groupBy("cust_id").agg(
         F.count(F.lit(1)).alias("_n"), F.avg("amount").alias("_mean"),
-        (F.var_pop("amount") * F.count(F.lit(1))).alias("_m2"))
+        (F.var_pop("amount") * F.count(F.lit(1))).alias("_m2"), F.min("amount").alias("_least"), F.max("amount").alias("_most"))
     latest = latest_customer_rows(customers.select(*CUSTOMER_COLS)).select("id", "country_code")
     buyers = per_buyer.join(latest, per_buyer["cust_id"] == latest["id"], "inner")
     country_n = F.sum("_n")
@@ -188,9 +187,15 @@ def amount_outliers_by_country(customers: DataFrame, purchases: DataFrame, z_lim
                                 F.min(F.col("mean") + z_limit * F.col("sd")).alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     candidates = d.where((F.col("amount") < lo) | (F.col("amount") > hi) | (lo > hi))
-    located = candidates.join(latest, candidates["cust_id"] == latest["id"], "inner").drop("id")
-    scored = located.join(stats, F.col("country_code").eqNullSafe(F.col("_sc")))
-    z = (F.col("amount") - F.col("mean")) / F.col("sd")
+
+    def z_of(amount: str) -> Column:
+        return (F.col(amount) - F.col("mean")) / F.col("sd")
+
+    with_outliers = (buyers.join(stats, F.col("country_code").eqNullSafe(F.col("_sc")))
+                     .where((z_of("_least") < -z_limit) | (z_of("_most") > z_limit))
+                     .select(F.col("id").alias("_buyer"), "country_code", "mean", "sd"))
+    scored = candidates.join(with_outliers, F.col("cust_id") == F.col("_buyer"))
+    z = z_of("amount")
     return scored.select("trans_id", "cust_id", "country_code", F.col("amount").alias("trans_total"),
                          z.alias("z")).where(F.abs(F.col("z")) > z_limit)
 

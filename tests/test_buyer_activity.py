@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.running import greatest_before, sum_before
-from tallyframe.plans import activity, forecast, names, reach
+from tallyframe.plans import activity, forecast, names, reach, spending
 from tallyframe.sources.tables import read_customers, read_purchases
 from tests import fixtures
 from tests.conftest import tables_dir
@@ -107,3 +107,10 @@ def test_stored_sketches_give_the_buyers_of_any_period(spark, tmp_path):
                  .groupBy("c.country_code").agg(F.count_distinct("cust_id")).collect()}
         got = {r["country_code"]: r["buyers"] for r in reach.distinct_buyers(daily.where(days)).collect()}
         assert got == pytest.approx(exact, rel=0.05)
+
+
+def test_outliers_of_countries_whose_amounts_do_not_overlap(spark):
+    customers = spark.createDataFrame([(i, "made up", 30, "male", 1 + i % 2, 1.0) for i in range(6)], fixtures.customers(spark).schema)
+    rows = [(i, i % 6, (10.0 if i % 2 == 0 else 5000.0) + i % 5) for i in range(600)] + [(900, 2, 5000.0), (901, 3, 10.0), (902, 77, 1e6)]
+    got = spending.amount_outliers_by_country(customers, spark.createDataFrame(rows, "trans_id long, cust_id long, trans_total float"))
+    assert {(r["trans_id"], r["country_code"]) for r in got.collect()} == {(900, 1), (901, 2)}
