@@ -232,38 +232,50 @@ def country_spend(spark: SparkSession, customers: DataFrame, landing: str, out_d
 
 
 _ALERT_SCHEMA = "cust_id long, crossing_trans_id long, crossing_time timestamp"
-_ALERT_STATE = "seen long, alerted boolean"
+# The buyers of a group and their distinct purchases so far.
+_ALERT_STATE = "buyers array<long>, seen array<long>"
+# Groups that the buyers are dealt to by hash. A checkpoint holds one state for each, so the number must stay as it is.
+ALERT_GROUPS = 512
+# Rows of one group in memory beyond the earliest that may cross the threshold.
+ALERT_ROWS = 500_000
+
+
+def _earliest(rows: pd.DataFrame, need: pd.Series) -> pd.DataFrame:
+    """In order of arrival, as many rows of each buyer as it needs to reach the threshold, with their place from 1."""
+    rows = rows.sort_values(["cust_id", "ingested_at", "trans_id"], kind="mergesort")
+    place = rows.groupby("cust_id").cumcount() + 1
+    return rows.assign(place=place)[place <= need.loc[rows["cust_id"]].to_numpy()]
 
 
 def _alert_once(threshold: int):
-    """Per-buyer state step: running distinct count and whether the alert was raised.
+    """State step of a group of buyers: their running distinct counts, and an alert for each that reaches the threshold.
 
-    Only the (threshold - seen) earliest rows of the micro-batch can hold the
-    crossing purchase, so at most that many candidates are kept while the
-    buyer's rows stream through in chunks.
+    Only the (threshold - seen) earliest rows of a buyer in the micro-batch can
+    hold the crossing purchase, so others are dropped while the rows stream
+    through in chunks.
     """
-    order = ["ingested_at", "trans_id"]
+    columns = ["cust_id", "trans_id", "ingested_at"]
 
     def step(key, batches, state):
-        seen, alerted = state.get if state.exists else (0, False)
-        need = threshold - seen
-        arrived, candidates = 0, None
+        buyers, counts = state.get if state.exists else ([], [])
+        before = pd.Series(counts, index=pd.Index(buyers, dtype="int64"), dtype="int64")
+        seen, kept, fresh, size = before, None, [], 0
+
+        def pruned() -> pd.DataFrame:
+            rows = pd.concat(fresh if kept is None else [kept[columns], *fresh])
+            return _earliest(rows, threshold - before.reindex(rows["cust_id"].unique(), fill_value=0))
         for chunk in batches:
-            arrived += len(chunk)
-            if alerted or need <= 0:
-                continue
-            pool = chunk[order] if candidates is None else pd.concat([candidates, chunk[order]])
-            candidates = pool.sort_values(order, kind="mergesort").head(need)
-        out = pd.DataFrame({"cust_id": pd.Series([], dtype="int64"),
-                            "crossing_trans_id": pd.Series([], dtype="int64"),
-                            "crossing_time": pd.Series([], dtype="datetime64[us]")})
-        if not alerted and need > 0 and arrived >= need:
-            hit = candidates.iloc[need - 1]
-            out = pd.DataFrame({"cust_id": [int(key[0])], "crossing_trans_id": [int(hit["trans_id"])],
-                                "crossing_time": [hit["ingested_at"]]})
-            alerted = True
-        state.update((seen + arrived, alerted))
-        yield out
+            arrived = chunk["cust_id"].value_counts()
+            open_buyers = before.reindex(arrived.index, fill_value=0) < threshold
+            seen = seen.add(arrived, fill_value=0).astype("int64")
+            fresh.append(chunk.loc[chunk["cust_id"].isin(open_buyers.index[open_buyers]), columns])
+            size += len(fresh[-1])
+            if size > ALERT_ROWS:
+                kept, fresh, size = pruned(), [], 0
+        rows = pruned()
+        hit = rows[rows["place"] == threshold - before.reindex(rows["cust_id"], fill_value=0).to_numpy()]
+        state.update((seen.index.tolist(), seen.tolist()))
+        yield pd.DataFrame({"cust_id": hit["cust_id"], "crossing_trans_id": hit["trans_id"], "crossing_time": hit["ingested_at"]})
     return step
 
 
@@ -271,14 +283,16 @@ def heavy_customer_alerts(spark: SparkSession, landing: str, out_dir: str, thres
                           files_per_trigger: int | None = None) -> DataFrame:
     """One alert per buyer when their distinct purchase count first reaches ``threshold``.
 
-    Copies are dropped first (trans_id state); then a per-buyer state holds
-    the running count and whether the alert was raised. The crossing
+    Copies are dropped first (trans_id state); then the running counts of the
+    buyers are kept in the state of ``ALERT_GROUPS`` groups, as a Python call
+    for every single buyer would cost more than the counting. The crossing
     purchase is found by ordering only the current micro-batch's rows of
     that buyer by (ingested_at, trans_id).
     """
     stream = (purchase_stream(spark, landing, files_per_trigger).dropDuplicates(["trans_id"])
-              .where(F.col("cust_id").isNotNull()).select("cust_id", "trans_id", "ingested_at")
-              .groupBy("cust_id").applyInPandasWithState(
+              .where(F.col("cust_id").isNotNull()).select(
+                  "cust_id", "trans_id", "ingested_at", F.pmod(F.xxhash64("cust_id"), F.lit(ALERT_GROUPS)).alias("buyers"))
+              .groupBy("buyers").applyInPandasWithState(
                   _alert_once(threshold), _ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout))
     _run(stream.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/table"), out_dir)
     return spark.read.parquet(f"{out_dir}/table")

@@ -6,7 +6,9 @@ made-up fixture rows, a re-delivered copy and a late arrival.
 
 import datetime as dt
 import os
+import random
 import tempfile
+from collections import Counter
 
 import pytest
 
@@ -98,6 +100,24 @@ def test_heavy_customer_alerts(spark):
     assert [(c, t) for c, t, _ in got] == [(1, 3)]
 
 
+def test_many_buyers_share_few_alert_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ALERT_GROUPS", 5)
+    monkeypatch.setattr(jobs, "ALERT_ROWS", 20)
+    draw, start, landing, out = random.Random(1), dt.datetime(2024, 1, 1), str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [(i, draw.choice([None, 7, 7, *range(100)]), 1.0, 1, "x", start, start + dt.timedelta(seconds=i // 3)) for i in range(900)]
+    expected, seen = [], Counter()
+    for i, buyer, *_, arrived in rows:
+        seen[buyer] += 1
+        if buyer is not None and seen[buyer] == 6:
+            expected.append((buyer, i, arrived))
+    for leg in (rows[:300], rows[300:] + rows[:50]):
+        draw.shuffle(leg)
+        spark.createDataFrame(leg, schemas.PURCHASES_TIMED).write.mode("append").parquet(landing)
+        got = [tuple(r) for r in jobs.heavy_customer_alerts(spark, landing, out, threshold=6).collect()]
+    assert sorted(got) == sorted(expected) and len(got) > 50
+    assert spark.read.format("statestore").load(f"{out}/_checkpoint").count() <= 5
+
+
 def test_watermarked_hourly_spend_runs(spark):
     got = _two_legs(spark, lambda l, o: jobs.hourly_spend_watermarked(spark, l, o, lateness="1 hour")).collect()
     assert all(r["num_purchases"] >= 1 for r in got)
