@@ -28,6 +28,8 @@ BITS = 1 << 26
 CHARACTERS = 2_000_000
 # Occurrences that are joined at once, unless one text has more.
 WORDS = 1_000_000
+# Parts in which the phrases of a language are ranked before its best are put together.
+PARTS = 64
 
 # Pieces end at these marks and at line ends; A-Z count as a-z.
 _CHARACTERS = bytes.maketrans(b".,;:!?ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n\n\n\n\n\nabcdefghijklmnopqrstuvwxyz")
@@ -222,12 +224,15 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, covered: i
            .withColumn("begin", _between("words", F.lit(1), F.col("k")))
            .withColumn("rest", _between("words", F.col("k") + 1, F.size("words") - F.col("k")))
            .join(part.toDF("lang", "begin", "l"), ["lang", "begin"]).join(part.toDF("lang", "rest", "r"), ["lang", "rest"])
-           .join(totals.withColumnRenamed("total", "n"), "lang"))
+           .join(F.broadcast(totals.withColumnRenamed("total", "n")), "lang"))
     exact = "CAST({} AS DECIMAL(38,0))".format
     cut = cut.withColumn("score", F.expr(f"({exact(1000)} * {exact('a')} * {exact('n')}) div ({exact('l')} * {exact('r')})"))
     scored = cut.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    # The best of each part of a language first, so that no task sorts all phrases of a language.
+    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    best = scored.withColumn("rank", F.row_number().over(in_part)).where(F.col("rank") <= first)
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= first)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 
 

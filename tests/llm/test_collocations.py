@@ -55,6 +55,18 @@ def test_made_up_documents(spark, monkeypatch, bits):
     assert sorted(got) == sorted(expected(rows, least=5, covered=60, first=90))
 
 
+def test_no_task_gets_all_phrases_of_a_language(spark, documents, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        collocations.collocations(documents(["a b c d", "a b"]), least=1).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert not re.search(r"SortMergeJoin \[lang#\d+\],", plan)
+    assert len(re.findall(r"Window \[row_number", plan)) == 2
+
+
 def test_slices_of_a_batch_do_not_matter(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 40, "text": [f"one two, {i} three\nfour" * (i % 7) for i in range(40)]})
     whole = pa.Table.from_batches(collocations._count_words([batch])).to_pandas()
