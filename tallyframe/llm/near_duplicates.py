@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import corpus
@@ -27,6 +27,9 @@ SYMBOLS = CHUNKS * WIDTH
 # Long one-bit signatures tell beforehand which pairs are not worth a full comparison: at a similarity s they
 # differ in LONG_BITS * (1 - s) / 2 bits on average, and by SLACK standard deviations more once in 100,000 times.
 LONG_BITS, SLACK = 512, 4.3
+# So do the parities of the numbers of shingles in so many hash classes: each shingle that only one of two sets has
+# changes one. Small sets thus differ in about as many parities as shingles.
+PARITIES = 1024
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SYMBOLS + LONG_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -61,7 +64,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
         _signatures(words), "doc_id long, n_shingles long, set_a long, set_b long, symbols array<int>")
 
 
-def _keys() -> F.Column:
+def _keys() -> Column:
     """All keys of a signature: each chunk with each choice of ignored symbols."""
     keys = []
     for chunk in range(CHUNKS):
@@ -76,14 +79,18 @@ def _long_signatures(words: int):
             for lo, hi in slices(batch["text"].str.len().tolist(), 4_000_000):
                 part = batch.iloc[lo:hi]
                 hashes, bounds = word_hashes(part["text"].tolist())
-                sets = [shingle_hashes(hashes[a:b], words) for a, b in zip(bounds, bounds[1:])]
+                sets = [np.unique(shingle_hashes(hashes[a:b], words)) for a, b in zip(bounds, bounds[1:])]
+                sizes = np.array([len(s) for s in sets])
                 flat = np.concatenate(sets)
+                place = np.repeat(np.arange(len(sets)) * PARITIES, sizes) + (flat % np.uint64(PARITIES)).astype(np.int64)
+                odd = (np.bincount(place, minlength=len(sets) * PARITIES) & 1).astype(np.uint8).reshape(-1, PARITIES)
                 flat ^= flat >> np.uint64(32)
-                first = np.cumsum([0] + [len(s) for s in sets])[:-1]
+                first = np.cumsum(sizes) - sizes
                 bits = np.stack([mix(np.minimum.reduceat(flat * seed, first)) & np.uint64(1)
                                  for seed in _SEEDS[SYMBOLS:]], axis=1).astype(np.uint8)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(),
-                                    "bits": list(np.packbits(bits, axis=1).view(np.int64))})
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "size": sizes,
+                                    "bits": list(np.packbits(bits, axis=1).view(np.int64)),
+                                    "odd": list(np.packbits(odd, axis=1).view(np.int64))})
     return run
 
 
@@ -131,14 +138,23 @@ def _centres(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_pairs(members: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
-    """Every pair that shares a key across components, unless the long signatures are clearly too far apart."""
+    """Every pair that shares a key across components, unless signatures or parities are clearly too far apart."""
     side = members.join(marks, "doc_id")
-    left = side.select("key", F.col("doc_id").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("sa"))
-    right = side.select("key", F.col("doc_id").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("sb"))
-    apart = sum(F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(LONG_BITS // 64))
+    left, right = (side.select("key", F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in (
+        "component", "size", "bits", "odd")]) for name in "ab")
+
+    def apart(column: str, bits: int) -> Column:
+        return sum(F.bit_count(F.col(f"{column}_a")[i].bitwiseXOR(F.col(f"{column}_b")[i])) for i in range(bits // 64))
+
     share = (1 - similarity) / 2
     farthest = LONG_BITS * share + SLACK * (LONG_BITS * share * (1 - share)) ** 0.5
-    near = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (apart <= farthest)
+    # Linked sets differ in this many shingles at most, which never change more parities, and mostly fewer.
+    differ = (F.col("size_a") + F.col("size_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    odd = (1 - F.exp(differ * (-2 / PARITIES))) / 2
+    usual = PARITIES * odd + SLACK * F.sqrt(PARITIES * odd * (1 - odd))
+    near = ((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+            & (apart("bits", LONG_BITS) <= farthest) & (apart("odd", PARITIES) <= differ)
+            & (apart("odd", PARITIES) <= usual))
     return left.join(right, (left["key"] == right["key"]) & near).select("a", "b").distinct()
 
 
@@ -185,8 +201,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
             break
         last = pairs <= 2 * rows or found < apart // 50
         if last:
-            marked = texts.join(state.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(
-                _long_signatures(words), "doc_id long, bits array<long>")
+            marked = corpus.stored(texts.join(state.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(
+                _long_signatures(words), "doc_id long, size long, bits array<long>, odd array<long>"), "marks")
         pair = _all_pairs(state, marked, similarity) if last else _centres(state, turn)
         new = corpus.stored(_confirmed(pair, texts, words, similarity), "confirmed")
         found = new.count()

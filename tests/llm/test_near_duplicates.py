@@ -4,7 +4,7 @@ import random
 import re
 from itertools import combinations
 
-from tallyframe.llm import corpus
+from tallyframe.llm import corpus, near_duplicates as near_duplicates_module
 from tallyframe.llm.near_duplicates import near_duplicates
 
 
@@ -61,3 +61,24 @@ def test_large_group_of_edited_copies_and_odd_texts(documents):
 
 def test_no_rows(documents):
     assert near_duplicates(documents(["a"]).where("false")).collect() == []
+
+
+def test_few_comparisons_of_texts_just_below_the_similarity(documents, monkeypatch):
+    """Edited copies of one text, each two of them similar to about 0.72, are told apart without a full comparison."""
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(9999)}" for _ in range(150)]
+    texts = []
+    for _ in range(120):
+        copy = list(base)
+        for at in draw.sample(range(5, 145, 5), 3):
+            copy[at] = "edited%d" % draw.randrange(10**9)
+        texts.append(" ".join(copy))
+    texts.append(texts[7] + " end")
+    compared, confirmed = [], near_duplicates_module._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+    monkeypatch.setattr(near_duplicates_module, "_confirmed", counted)
+    assert result(near_duplicates(documents(texts), 4)) == brute_force(list(enumerate(texts)), 4)
+    assert max(compared) <= 2 * len(texts), compared
