@@ -31,6 +31,8 @@ def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame], by_id:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     rows = corpus.stored(rows.withColumn("number", F.monotonically_increasing_id()), "rows")
     gone = rejected(rows.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number")).distinct()
+    # Once stored, the size of the numbers is known, and while they are few the texts need not be shuffled.
+    gone = corpus.stored(gone, "gone")
     return rows.join(gone, "number", "left_anti").select("row.*")
 
 
