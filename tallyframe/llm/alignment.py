@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -67,11 +68,11 @@ class Words:
         self.n_a, self.n_b, self.n_groups = (np.asarray(x, np.int64) for x in (n_a, n_b, n_groups))
         self.sound = np.asarray(sound, bool)
         self.link, self.link_word = np.asarray(link, np.int64), np.asarray(link_word, np.int64)
-        self.groups = list(groups)
+        self.groups = pa.array(groups, pa.string())
 
     def joined(self, new: Words) -> Words:
         return Words(*(np.concatenate([getattr(self, k), getattr(new, k)]) for k in ("n_a", "n_b", "n_groups", "sound", "link")),
-                     np.concatenate([self.link_word, new.link_word + len(self.n_a)]), self.groups + new.groups)
+                     np.concatenate([self.link_word, new.link_word + len(self.n_a)]), pa.concat_arrays([self.groups, new.groups]))
 
 
 class Aligner:
@@ -121,14 +122,17 @@ class Aligner:
         begins = np.cumsum(sizes) - sizes
 
         def take(lo: int, hi: int) -> None:
-            cut = self._cut("".join(words[lo:hi]))
-            if cut:
-                found.append((cut[0], cut[1] + begins[lo], cut[2], cut[3] + begins[lo]))
-            elif hi - lo == 1:
-                sound[lo] = False
-            else:
-                take(lo, (lo + hi) // 2)
-                take((lo + hi) // 2, hi)
+            # Not recursive: a function that refers to itself would keep all arrays until the next garbage collection.
+            left = [(lo, hi)]
+            while left:
+                lo, hi = left.pop()
+                cut = self._cut("".join(words[lo:hi]))
+                if cut:
+                    found.append((cut[0], cut[1] + begins[lo], cut[2], cut[3] + begins[lo]))
+                elif hi - lo == 1:
+                    sound[lo] = False
+                else:
+                    left += [((lo + hi) // 2, hi), (lo, (lo + hi) // 2)]
         length = 0
         for i, w in enumerate(words):
             length += len(w)
@@ -195,11 +199,11 @@ def _align(shared):
                 first, many = (np.cumsum(links) - links)[word], links[word]
                 link = table.link[np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())]
                 n_links = total(links)
-                word = word.tolist()
+                groups = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.groups.take(pa.array(word)))
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[lo:hi].to_numpy(), "n_a": total(table.n_a), "n_b": total(table.n_b),
                     "n_groups": total(table.n_groups), "n_links": n_links,
-                    "groups": [";".join(map(table.groups.__getitem__, word[a:b])) for a, b in zip(ends, ends[1:])],
+                    "groups": pc.binary_join(groups, ";").to_pandas(),
                     "links": np.split(link, np.cumsum(n_links)[:-1])})
     return run
 

@@ -1,5 +1,6 @@
 """Alignments against a plain comparison of token bytes over whole texts."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -80,3 +81,13 @@ def test_no_rows(documents):
     docs, files = documents(["a"]).where("false"), alignment.read_pair(A, B)
     aligned = alignment.align(docs, files)
     assert alignment.with_link_counts(aligned, alignment.link_counts(aligned, files)).collect() == []
+
+
+def test_remembered_words_take_little_memory():
+    aligner, words = alignment.Aligner(alignment.read_pair(A, B)), [f" w{i}x" for i in range(20_000)]
+    tracemalloc.start()
+    table = alignment.Words().joined(aligner.align(words))
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    numbers = sum(x.nbytes for x in (table.n_a, table.n_b, table.n_groups, table.sound, table.link, table.link_word))
+    assert used - numbers < 40 * len(words)
