@@ -1,8 +1,7 @@
 """How the tokens of two vocabularies lie against each other, in single texts and over a corpus.
 
-Both libraries encode the same text. Their token spans give the cuts between
-whole characters; where a token holds only some bytes of a character, the bytes
-that tokens decode to give the rest. Neither vocabulary has a token that reaches
+Both libraries encode the same text. The bytes of a side's tokens, joined, must
+be those of the text, so their sizes tell where each token ends. Neither vocabulary has a token that reaches
 over the space before a word, so each distinct word is aligned once in a task
 and texts are put together from their words.
 """
@@ -30,9 +29,11 @@ from tallyframe.llm.byte_pairs import byte_letters
 from tallyframe.llm.hashing import slices
 
 # Bytes of distinct words that a task remembers at once; it starts anew beyond that.
-REMEMBERED = 6_000_000
+REMEMBERED = 3_000_000
 # Characters whose words are in memory at once, unless one text is longer.
 CHARACTERS = 500_000
+# Documents whose texts or links go through Python at once; a document has thousands of links.
+ROWS = 500
 # Characters of new words that the libraries encode in one call.
 TOGETHER = 10_000
 # Token pairs whose counts every task gets; the counts of all others are joined.
@@ -50,29 +51,20 @@ class Pair(NamedTuple):
     b: bytes
 
 
-def cuts(begin: np.ndarray, end: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where each token ends in bytes, from its span in bytes and the number of bytes it decodes to.
-
-    The span of a token with parts of characters covers all of them, or nothing;
-    such a token ends as many bytes after the last sure cut as the tokens since then have.
-    """
-    sure = np.maximum.accumulate(np.where(end - begin == sizes, np.arange(len(end)), -1))
-    total = np.cumsum(sizes)
-    return np.where(sure < 0, total, end[sure] + total - total[sure])
-
-
 class Words:
     """Alignments of many distinct words: numbers by word, token pairs with their word, and groups as text."""
 
     def __init__(self, n_a=(), n_b=(), n_groups=(), sound=(), link=(), link_word=(), groups=()):
-        self.n_a, self.n_b, self.n_groups = (np.asarray(x, np.int64) for x in (n_a, n_b, n_groups))
+        # A word has fewer than 2**31 tokens, and a task remembers fewer than 2**31 words.
+        self.n_a, self.n_b, self.n_groups, self.link_word = (np.asarray(x, np.int32) for x in (n_a, n_b, n_groups, link_word))
         self.sound = np.asarray(sound, bool)
-        self.link, self.link_word = np.asarray(link, np.int64), np.asarray(link_word, np.int64)
+        self.link = np.asarray(link, np.int64)
         self.groups = pa.array(groups, pa.string())
 
     def joined(self, new: Words) -> Words:
         return Words(*(np.concatenate([getattr(self, k), getattr(new, k)]) for k in ("n_a", "n_b", "n_groups", "sound", "link")),
-                     np.concatenate([self.link_word, new.link_word + len(self.n_a)]), pa.concat_arrays([self.groups, new.groups]))
+                     np.concatenate([self.link_word, new.link_word + np.int32(len(self.n_a))]),
+                     pa.concat_arrays([self.groups, new.groups]))
 
 
 class Aligner:
@@ -99,19 +91,13 @@ class Aligner:
 
     def _cut(self, text: str):
         """Ids and ends of the tokens of both sides, or None if their bytes are not those of the text."""
-        raw = text.encode()
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
-        if b"".join(map(self.a_bytes.__getitem__, a.ids)) != raw or b"".join(map(self.b_bytes.__getitem__, b["ids"])) != raw:
-            return None
-        at = np.arange(len(text) + 1)
-        if len(raw) > len(text):
-            points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-            at[1:] = np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))
-        out = []
-        for ids, spans, sizes, shift in ((a.ids, a.offsets, self.a_sizes, 0), (b["ids"], b["offsets"], self.b_sizes, 1)):
+        raw, out = text.encode(), []
+        for ids, tokens, sizes in ((self.a.encode(text, add_special_tokens=False).ids, self.a_bytes, self.a_sizes),
+                                   (self.b.encode(text[1:]), self.b_bytes, self.b_sizes)):
+            if b"".join(map(tokens.__getitem__, ids)) != raw:
+                return None
             ids = np.array(ids)
-            begin, end = at[np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(ids)).reshape(-1, 2).T + shift]
-            out += [ids, cuts(begin, end, sizes[ids])]
+            out += [ids, np.cumsum(sizes[ids])]
         return out
 
     def align(self, words: list[str]) -> Words:
@@ -180,7 +166,7 @@ def _align(shared):
                 texts = [_WORDS(" " + t) if t else [] for t in batch["text"].iloc[lo:hi]]
                 if size > REMEMBERED:
                     known, table, size = {}, Words(), 0
-                new = list(set(chain.from_iterable(texts)) - known.keys())
+                new = list(set(chain.from_iterable(texts)).difference(known))
                 if new:
                     known.update(zip(new, range(len(known), len(known) + len(new))))
                     table, size = table.joined(aligner.align(new)), size + sum(map(len, new))
@@ -195,16 +181,28 @@ def _align(shared):
                 def total(per_word):
                     up_to = np.concatenate([[0], np.cumsum(per_word[word])])
                     return up_to[ends[1:]] - up_to[ends[:-1]]
+
+                def lists(sizes, values):
+                    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
                 links = np.bincount(table.link_word, minlength=len(table.n_a))
                 first, many = (np.cumsum(links) - links)[word], links[word]
                 link = table.link[np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())]
+                groups = pc.binary_join(lists(n, table.groups.take(pa.array(word))), ";")
                 n_links = total(links)
-                groups = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.groups.take(pa.array(word)))
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[lo:hi].to_numpy(), "n_a": total(table.n_a), "n_b": total(table.n_b),
                     "n_groups": total(table.n_groups), "n_links": n_links,
-                    "groups": pc.binary_join(groups, ";").to_pandas(),
-                    "links": np.split(link, np.cumsum(n_links)[:-1])})
+                    "groups": pd.arrays.ArrowExtensionArray(groups),
+                    "links": pd.arrays.ArrowExtensionArray(lists(n_links, pa.array(link)))})
+    return run
+
+
+def _align_batches(shared):
+    """As ``_align``, for Arrow batches: texts become Python strings some rows at a time, and lists never do."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(at, ROWS).to_pandas() for batch in batches for at in range(0, batch.num_rows, ROWS))
+        for aligned in _align(shared)(rows):
+            yield from pa.Table.from_pandas(aligned, preserve_index=False).to_batches()
     return run
 
 
@@ -220,8 +218,8 @@ def align(docs: DataFrame, files: Pair) -> DataFrame:
     result; other columns are not used.
     """
     shared = docs.sparkSession.sparkContext.broadcast(files)
-    return corpus.texts(docs).mapInPandas(_align(shared), "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
-                                                          "groups string, links array<long>")
+    return corpus.texts(docs).mapInArrow(_align_batches(shared), "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
+                                                                 "groups string, links array<long>")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +233,8 @@ def link_counts(aligned: DataFrame, files: Pair) -> DataFrame:
     size = len(sentencepiece_model_pb2.ModelProto.FromString(files.b).pieces)
     counts = (aligned.select("links").mapInArrow(_count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
               .withColumn("b", F.col("link") % size))
-    counts = corpus.stored(counts, "links")
+    with corpus.rows_at_once(aligned.sparkSession, ROWS):
+        counts = corpus.stored(counts, "links")
     highest = counts.groupBy("b").agg(F.max("n").alias("highest"))
     return corpus.stored(counts.join(highest, "b").select("link", "n", (F.col("n") == F.col("highest")).alias("best")), "links")
 
@@ -271,7 +270,9 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame, common: int = COMMON
     shared = aligned.sparkSession.sparkContext.broadcast(tuple(top[c].to_numpy(np.int64) for c in ("link", "n", "best")))
     rows = aligned.select(*[c for c in aligned.columns if c != "links"], "links")
     schema = rows.drop("links").schema.add("n_best", "long").add("count_sum", "long").add("_rare", ArrayType(LongType()))
-    rows = corpus.stored(rows.mapInArrow(_add_common(shared), schema).withColumn("_row", F.monotonically_increasing_id()), "counted")
+    with corpus.rows_at_once(aligned.sparkSession, ROWS):
+        rows = corpus.stored(
+            rows.mapInArrow(_add_common(shared), schema).withColumn("_row", F.monotonically_increasing_id()), "counted")
     rare = (rows.select("_row", F.explode("_rare").alias("link")).join(counts, "link").groupBy("_row")
             .agg(F.sum("n").alias("_sum"), F.count_if("best").alias("_best")))
     return (rows.join(rare, "_row", "left").withColumn("n_best", F.col("n_best") + F.coalesce("_best", F.lit(0)))
@@ -289,6 +290,7 @@ def run_align(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus.read(spark, tables_dir, "documents")
     files = read_pair(corpus.tokenizer_file("byte_bpe_50k.json"), corpus.tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = corpus.stored(align(docs, files).withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    with corpus.rows_at_once(spark, ROWS):
+        aligned = corpus.stored(align(docs, files).withColumn("groups_sha256", digest).drop("groups"), "alignment")
     return with_link_counts(aligned, link_counts(aligned, files)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

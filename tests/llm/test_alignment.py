@@ -5,8 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyframe.llm import alignment, corpus
@@ -91,3 +93,15 @@ def test_remembered_words_take_little_memory():
     tracemalloc.stop()
     numbers = sum(x.nbytes for x in (table.n_a, table.n_b, table.n_groups, table.sound, table.link, table.link_word))
     assert used - numbers < 40 * len(words)
+
+
+def test_links_are_counted_some_documents_at_a_time(spark, monkeypatch):
+    """With all documents of a task in one batch, their links would fill its memory."""
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([1])], ["link", "n"])
+    monkeypatch.setattr(alignment, "_count", rows)
+    aligned = spark.range(0, 5000, 1, 1).select(F.array("id").alias("links"))
+    setting = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert max(r["link"] for r in alignment.link_counts(aligned, alignment.read_pair(A, B)).collect()) <= 500
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == setting
